@@ -8,16 +8,23 @@ root (see :mod:`puntuale.session`) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from puntuale.operators import analytics as A
+from puntuale.operators import feed_health as H
 from puntuale.operators import punctuality as P
+from puntuale.operators import quality as Q
 from puntuale.operators import reports as R
 from puntuale.operators import staging as ST
+from puntuale.operators import timetable as TT
 from puntuale.sources.tables import read_table
 
 # Dashboard defaults: the date range shown, the route picked for the trend, ranking parameters.
 REPORT_START, REPORT_END = "2025-11-01", "2025-11-30"
 TREND_LABEL = "02 — Stazione Centrale - Università"
 MIN_OBSERVATIONS, WORST_K = 100, 10
+# The span of the realtime feed, for timetable coverage.
+FEED_START, FEED_END = "2025-10-01", "2025-12-31"
 
 
 def _staged_trip_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +45,10 @@ def _mart(spark: SparkSession, root: str) -> DataFrame:
                       read_table(spark, root, "stop_times"))
 
 
+def _weighted(spark: SparkSession, root: str) -> DataFrame:
+    return P.weighted_matches(_flagged(spark, root), ST.stage_stop_times(read_table(spark, root, "stop_times")))
+
+
 def _report(spark: SparkSession, root: str) -> DataFrame:
     return R.route_report(_mart(spark, root), read_table(spark, root, "routes"))
 
@@ -145,3 +156,139 @@ def route_options(spark: SparkSession, root: str) -> DataFrame:
 
 def report_by_day(spark: SparkSession, root: str) -> DataFrame:
     return R.report_by_day(_report(spark, root))
+
+
+# Quality checks --------------------------------------------------------------------------------
+
+def quality_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The staged, intermediate and mart models the quality rules run on."""
+    staged = _staged_trip_updates(spark, root)
+    return {
+        "stg_trip_updates": staged,
+        "stg_vehicle_positions": _staged_vehicle_positions(spark, root),
+        "stg_routes": ST.stage_routes(read_table(spark, root, "routes")),
+        "stg_stops": ST.stage_stops(read_table(spark, root, "stops")),
+        "stg_stop_times": ST.stage_stop_times(read_table(spark, root, "stop_times")),
+        "int_trip_updates": P.stop_observations(staged),
+        "mart_otp_summary": _mart(spark, root),
+    }
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_not_null(_staged_trip_updates(spark, root), ["entity_id", "trip_id", "stop_id", "feed_at"])
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    def one(table: str, column: str) -> DataFrame:
+        found = Q.check_unique(read_table(spark, root, table), column)
+        return found.select(F.lit(table).alias("table_name"), F.col(column).alias("value"), "occurrences")
+    return one("routes", "route_id").unionByName(one("stops", "stop_id")).unionByName(
+        one("route_aliases", "route_id_rt"))
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_unique_combination(_staged_trip_updates(spark, root), ["entity_id", "feed_at"])
+
+
+def check_range(spark: SparkSession, root: str) -> DataFrame:
+    rules = [r for r in Q.DEFAULT_RULES if r.check == "accepted_range"]
+    return Q.range_report({"stg_trip_updates": _staged_trip_updates(spark, root),
+                           "stg_vehicle_positions": _staged_vehicle_positions(spark, root)}, rules)
+
+
+def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    return Q.evaluate_rules(quality_models(spark, root))
+
+
+# Analyses --------------------------------------------------------------------------------------
+
+def stop_daily_otp(spark: SparkSession, root: str) -> DataFrame:
+    return A.stop_daily_otp(_weighted(spark, root))
+
+
+def route_hourly_otp(spark: SparkSession, root: str) -> DataFrame:
+    return A.route_hourly_otp(_weighted(spark, root))
+
+
+def worst_trips(spark: SparkSession, root: str) -> DataFrame:
+    return A.worst_trips(_weighted(spark, root))
+
+
+def monthly_route_otp(spark: SparkSession, root: str) -> DataFrame:
+    return A.monthly_route_otp(_mart(spark, root))
+
+
+def route_otp_day_change(spark: SparkSession, root: str) -> DataFrame:
+    return A.route_otp_day_change(_mart(spark, root))
+
+
+def rolling_7day_route_otp(spark: SparkSession, root: str) -> DataFrame:
+    return A.rolling_route_otp(_mart(spark, root), 7)
+
+
+def delay_distribution_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return A.delay_distribution_by_route(_weighted(spark, root))
+
+
+def approx_delay_quantiles_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_delay_quantiles_by_route(match_schedule(spark, root))
+
+
+def unmatched_observations(spark: SparkSession, root: str) -> DataFrame:
+    return A.unmatched_observations(P.stop_observations(_staged_trip_updates(spark, root)),
+                                    ST.stage_stop_times(read_table(spark, root, "stop_times")))
+
+
+# Feed health -----------------------------------------------------------------------------------
+
+def feed_coverage_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return H.feed_coverage_by_hour(read_table(spark, root, "trip_updates"))
+
+
+def late_arriving_rows(spark: SparkSession, root: str) -> DataFrame:
+    return H.late_arriving_rows(read_table(spark, root, "trip_updates"))
+
+
+def repeated_polls(spark: SparkSession, root: str) -> DataFrame:
+    return H.repeated_polls(read_table(spark, root, "trip_updates"), "trip_updates").unionByName(
+        H.repeated_polls(read_table(spark, root, "vehicle_positions"), "vehicle_positions"))
+
+
+def vehicle_position_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    return H.vehicle_position_quality_daily(_staged_vehicle_positions(spark, root))
+
+
+def vehicle_speed_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return H.vehicle_speed_by_route(_staged_vehicle_positions(spark, root))
+
+
+def vehicle_trip_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return H.vehicle_trip_conflicts(read_table(spark, root, "vehicle_positions"))
+
+
+def latest_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
+    return H.latest_vehicle_positions(_staged_vehicle_positions(spark, root))
+
+
+def approx_distinct_vehicles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return H.approx_distinct_vehicles_per_day(read_table(spark, root, "vehicle_positions"))
+
+
+# Timetable -------------------------------------------------------------------------------------
+
+def duplicate_timetable_keys(spark: SparkSession, root: str) -> DataFrame:
+    return TT.duplicate_timetable_keys(read_table(spark, root, "stop_times"))
+
+
+def scheduled_trips_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return TT.scheduled_trips_per_day(read_table(spark, root, "trips"), read_table(spark, root, "calendar_dates"),
+                                      FEED_START, FEED_END)
+
+
+def observed_vs_scheduled_trips(spark: SparkSession, root: str) -> DataFrame:
+    return TT.observed_vs_scheduled_trips(read_table(spark, root, "trip_updates"), read_table(spark, root, "trips"),
+                                          read_table(spark, root, "calendar_dates"), FEED_START, FEED_END)
+
+
+def route_stop_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return TT.route_stop_overlap(read_table(spark, root, "trips"), read_table(spark, root, "stop_times"))
