@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from puntuale.operators import analytics as A
 from puntuale.operators import feed_health as H
+from puntuale.operators import flatten as FL
 from puntuale.operators import punctuality as P
 from puntuale.operators import quality as Q
 from puntuale.operators import reports as R
 from puntuale.operators import staging as ST
 from puntuale.operators import timetable as TT
+from puntuale.plans import mart as M
+from puntuale.session import run_folder
+from puntuale.sources import feed as FD
 from puntuale.sources.tables import read_table
 
 # Dashboard defaults: the date range shown, the route picked for the trend, ranking parameters.
@@ -25,6 +29,8 @@ TREND_LABEL = "02 — Stazione Centrale - Università"
 MIN_OBSERVATIONS, WORST_K = 100, 10
 # The span of the realtime feed, for timetable coverage.
 FEED_START, FEED_END = "2025-10-01", "2025-12-31"
+# Storage day of the last rows seen by the first of two incremental mart runs.
+FIRST_RUN_LAST_FOLDER_DAY = "2025-11-15"
 
 
 def _staged_trip_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -292,3 +298,100 @@ def observed_vs_scheduled_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def route_stop_overlap(spark: SparkSession, root: str) -> DataFrame:
     return TT.route_stop_overlap(read_table(spark, root, "trips"), read_table(spark, root, "stop_times"))
+
+
+# Snapshot documents ----------------------------------------------------------------------------
+
+def _members(spark: SparkSession, root: str, entity: str | None = None) -> DataFrame:
+    files = read_table(spark, root, "feed_files")
+    if entity is not None:
+        files = files.where(F.col("archive").startswith(f"{entity}_"))
+    return FD.distinct_members(files)
+
+
+def parse_feed_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return FD.feed_snapshots(FD.parse_members(_members(spark, root)))
+
+
+def entities_of_kind(spark: SparkSession, root: str) -> DataFrame:
+    return FL.entities_of_kind(FD.parse_members(_members(spark, root)))
+
+
+def flatten_trip_updates(spark: SparkSession, root: str) -> DataFrame:
+    return FL.flatten_trip_updates(FD.parse_members(_members(spark, root, FD.TRIP_UPDATE_ENTITY)))
+
+
+def flatten_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
+    return FL.flatten_vehicle_positions(FD.parse_members(_members(spark, root, FD.VEHICLE_POSITION_ENTITY)))
+
+
+def feed_key_spelling(spark: SparkSession, root: str) -> DataFrame:
+    return FD.key_spelling(_members(spark, root))
+
+
+def archive_month_keys(spark: SparkSession, root: str) -> DataFrame:
+    return FD.month_keys(FD.parse_members(_members(spark, root)))
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    per_member = FL.member_yield(FD.parse_members(_members(spark, root)))
+    return per_member.groupBy("archive").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if("parsed").alias("documents"),
+        F.sum("entities").cast("bigint").alias("entities"), F.sum("rows").cast("bigint").alias("rows"))
+
+
+# Stored mart -----------------------------------------------------------------------------------
+
+def _mart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (read_table(spark, root, "trip_updates"), read_table(spark, root, "route_aliases"),
+            read_table(spark, root, "stop_times"))
+
+
+def _first_run_rows(trip_updates: DataFrame) -> DataFrame:
+    return trip_updates.where(F.col("dt") <= F.lit(FIRST_RUN_LAST_FOLDER_DAY).cast("date"))
+
+
+def build_otp_mart(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "build-otp-mart")
+    run = M.build_mart(spark, *_mart_inputs(spark, root), f"{folder}/mart_otp_summary")
+    run.checks.write.mode("overwrite").parquet(f"{folder}/mart_checks")
+    return run.mart
+
+
+def write_otp_mart(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_folder(spark, 'write-otp-mart')}/mart_otp_summary"
+    M.write_mart(_mart(spark, root), path)
+    return M.read_mart(spark, path)
+
+
+def _two_incremental_runs(spark: SparkSession, root: str, path: str) -> DataFrame:
+    trip_updates, aliases, stop_times = _mart_inputs(spark, root)
+    M.refresh_mart(spark, _first_run_rows(trip_updates), aliases, stop_times, path)
+    return M.refresh_mart(spark, trip_updates, aliases, stop_times, path).mart
+
+
+def refresh_otp_mart(spark: SparkSession, root: str) -> DataFrame:
+    return _two_incremental_runs(spark, root, f"{run_folder(spark, 'refresh-otp-mart')}/mart_otp_summary")
+
+
+def full_refresh_otp_mart(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_folder(spark, 'full-refresh-otp-mart')}/mart_otp_summary"
+    return M.build_mart(spark, *_mart_inputs(spark, root), path).mart
+
+
+def after_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    trip_updates, aliases, stop_times = _mart_inputs(spark, root)
+    first = P.otp_mart(_first_run_rows(trip_updates), aliases, stop_times)
+    hwm = first.agg(F.max("dt")).first()[0]
+    return M.observations_after(trip_updates, aliases, hwm)
+
+
+def incremental_drift(spark: SparkSession, root: str) -> DataFrame:
+    incremental = _two_incremental_runs(spark, root, f"{run_folder(spark, 'incremental-drift')}/mart_otp_summary")
+    return M.mart_drift(incremental, _mart(spark, root))
+
+
+def gated_mart_build(spark: SparkSession, root: str) -> DataFrame:
+    names = ("trip_updates", "vehicle_positions", "routes", "stops", "stop_times", "route_aliases")
+    tables = {n: read_table(spark, root, n) for n in names}
+    return M.gated_build(spark, tables, f"{run_folder(spark, 'gated-mart-build')}/mart_otp_summary")
