@@ -18,7 +18,10 @@ from puntuale.operators import quality as Q
 from puntuale.operators import reports as R
 from puntuale.operators import staging as ST
 from puntuale.operators import timetable as TT
+from puntuale.plans import ingest as IN
 from puntuale.plans import mart as M
+from puntuale.plans import merge as MG
+from puntuale.plans import views as V
 from puntuale.session import run_folder
 from puntuale.sources import feed as FD
 from puntuale.sources.tables import read_table
@@ -31,6 +34,9 @@ MIN_OBSERVATIONS, WORST_K = 100, 10
 FEED_START, FEED_END = "2025-10-01", "2025-12-31"
 # Storage day of the last rows seen by the first of two incremental mart runs.
 FIRST_RUN_LAST_FOLDER_DAY = "2025-11-15"
+# Months converted by the archive backfill, and the catalog names of the registered flat tables.
+BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH = "2025-09", "2026-01"
+RAW_TABLE_NAMES = {"trip_updates": "trip_updates_raw", "vehicle_position": "vehicle_positions_raw"}
 
 
 def _staged_trip_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -395,3 +401,69 @@ def gated_mart_build(spark: SparkSession, root: str) -> DataFrame:
     names = ("trip_updates", "vehicle_positions", "routes", "stops", "stop_times", "route_aliases")
     tables = {n: read_table(spark, root, n) for n in names}
     return M.gated_build(spark, tables, f"{run_folder(spark, 'gated-mart-build')}/mart_otp_summary")
+
+
+# Ingestion -------------------------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    out = run_folder(spark, f"ingest-{entity}")
+    audit = IN.ingest_entity(spark, read_table(spark, root, "feed_files"), entity, out)
+    audit.write.mode("overwrite").parquet(f"{out}/audit/{entity}")
+    return IN.read_flat(spark, out, entity)
+
+
+def ingest_trip_update_files(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, FD.TRIP_UPDATE_ENTITY)
+
+
+def ingest_vehicle_position_files(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, FD.VEHICLE_POSITION_ENTITY)
+
+
+def backfill_feed_months(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "backfill")
+    audit = IN.backfill(spark, read_table(spark, root, "feed_files"), out, BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH)
+    audit.write.mode("overwrite").parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/audit")
+
+
+def register_feed_tables(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "backfill")
+    IN.backfill(spark, read_table(spark, root, "feed_files"), out, BACKFILL_FIRST_MONTH,
+                BACKFILL_LAST_MONTH).collect()
+    return IN.register_tables(spark, out, RAW_TABLE_NAMES)
+
+
+def quarantine_bad_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "quarantine")
+    bad = FD.bad_members(FD.parse_members(_members(spark, root))).withColumn("month", FD.archive_month())
+    (bad.write.mode("overwrite").partitionBy("month").parquet(f"{out}/members"))
+    stored = spark.read.parquet(f"{out}/members")
+    stored.groupBy("archive").agg(F.count(F.lit(1)).alias("quarantined")).write.mode("overwrite").parquet(
+        f"{out}/per_archive")
+    return stored.select("archive", "member_path", "reason")
+
+
+# Views and merges ------------------------------------------------------------------------------
+
+def register_model_views(spark: SparkSession, root: str) -> DataFrame:
+    staged = _staged_trip_updates(spark, root)
+    return V.register_views(spark, {
+        "stg_trip_updates": staged,
+        "stg_vehicle_positions": _staged_vehicle_positions(spark, root),
+        "stg_routes": ST.stage_routes(read_table(spark, root, "routes")),
+        "stg_stops": ST.stage_stops(read_table(spark, root, "stops")),
+        "stg_stop_times": ST.stage_stop_times(read_table(spark, root, "stop_times")),
+        "int_trip_updates": P.stop_observations(staged),
+    })
+
+
+def merge_stop_reports_increment(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "merge-stop-reports")
+    trip_updates, aliases = read_table(spark, root, "trip_updates"), read_table(spark, root, "route_aliases")
+    cutoff = F.lit(FIRST_RUN_LAST_FOLDER_DAY).cast("date")
+    stored_path = f"{folder}/latest_stop_reports"
+    MG.write_latest(P.latest_stop_reports(ST.stage_trip_updates(trip_updates.where(F.col("dt") <= cutoff), aliases)),
+                    stored_path, replace_all=True)
+    batch = ST.stage_trip_updates(trip_updates.where(F.col("dt") > cutoff), aliases)
+    return MG.merge_latest_reports(spark, stored_path, batch, f"{folder}/staged_merge")
