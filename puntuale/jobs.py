@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from puntuale.operators import analytics as A
 from puntuale.operators import feed_health as H
 from puntuale.operators import flatten as FL
+from puntuale.operators import graph as G
 from puntuale.operators import punctuality as P
 from puntuale.operators import quality as Q
 from puntuale.operators import reports as R
@@ -467,3 +468,7 @@ def merge_stop_reports_increment(spark: SparkSession, root: str) -> DataFrame:
                     stored_path, replace_all=True)
     batch = ST.stage_trip_updates(trip_updates.where(F.col("dt") > cutoff), aliases)
     return MG.merge_latest_reports(spark, stored_path, batch, f"{folder}/staged_merge")
+
+
+def stop_network_components(spark: SparkSession, root: str) -> DataFrame:
+    return G.stop_network_components(read_table(spark, root, "stop_times"))
