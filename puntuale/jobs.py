@@ -14,9 +14,11 @@ from puntuale.operators import analytics as A
 from puntuale.operators import feed_health as H
 from puntuale.operators import flatten as FL
 from puntuale.operators import graph as G
+from puntuale.operators import models as ML
 from puntuale.operators import punctuality as P
 from puntuale.operators import quality as Q
 from puntuale.operators import reports as R
+from puntuale.operators import service_day as SD
 from puntuale.operators import staging as ST
 from puntuale.operators import timetable as TT
 from puntuale.plans import ingest as IN
@@ -37,6 +39,8 @@ FEED_START, FEED_END = "2025-10-01", "2025-12-31"
 FIRST_RUN_LAST_FOLDER_DAY = "2025-11-15"
 # Months converted by the archive backfill, and the catalog names of the registered flat tables.
 BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH = "2025-09", "2026-01"
+# Last day of the training data of the learned models; later days are the test set.
+LAST_TRAIN_DAY = "2025-12-15"
 RAW_TABLE_NAMES = {"trip_updates": "trip_updates_raw", "vehicle_position": "vehicle_positions_raw"}
 
 
@@ -472,3 +476,34 @@ def merge_stop_reports_increment(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_network_components(spark: SparkSession, root: str) -> DataFrame:
     return G.stop_network_components(read_table(spark, root, "stop_times"))
+
+
+def dashboard_for_range(spark: SparkSession, root: str) -> DataFrame:
+    return R.dashboard(_report(spark, root), REPORT_START, REPORT_END, "All", MIN_OBSERVATIONS, WORST_K)
+
+
+# Learned models and time-of-service analyses ---------------------------------------------------
+
+def _model_rows(spark: SparkSession, root: str) -> DataFrame:
+    return ML.model_rows(_flagged(spark, root), ST.stage_stop_times(read_table(spark, root, "stop_times")))
+
+
+def delay_prediction_model(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "delay-model")
+    return ML.delay_model(_model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
+
+
+def on_time_classifier(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "on-time-model")
+    return ML.on_time_model(_model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
+
+
+def service_day_otp(spark: SparkSession, root: str) -> DataFrame:
+    return SD.service_day_otp(_staged_trip_updates(spark, root),
+                              ST.stage_stop_times(read_table(spark, root, "stop_times")))
+
+
+def arrival_times_from_positions(spark: SparkSession, root: str) -> DataFrame:
+    return SD.arrivals_from_positions(read_table(spark, root, "vehicle_positions"),
+                                      read_table(spark, root, "route_aliases"), read_table(spark, root, "stop_times"),
+                                      P.stop_observations(_staged_trip_updates(spark, root)))

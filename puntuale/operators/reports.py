@@ -192,3 +192,54 @@ DATE_BOUNDS_SQL = f"WITH {ROUTE_REPORT_CTE} SELECT min(dt) AS first_day, max(dt)
 ROUTE_OPTIONS_SQL = f"""WITH {ROUTE_REPORT_CTE}
 SELECT CAST(row_number() OVER (ORDER BY route_label) AS INTEGER) AS position, route_label
 FROM (SELECT DISTINCT route_label FROM route_report WHERE route_label IS NOT NULL)"""
+
+
+def dashboard(report: DataFrame, start: DateLike, end: DateLike, route: str = "All", min_obs: int = 100,
+              k: int = 10) -> DataFrame:
+    """The dashboard's figures for one date range as one result of three panels.
+
+    'kpi' (one row), 'trend' (one row per day: the network trend for route
+    'All', else the chosen route label's stored rows) and 'worst' (the ranked
+    routes). Each panel keeps its own rounding.
+    """
+    base = filter_report_dates(report, start, end)
+    kpi = otp_kpis(base).select(F.lit("kpi").alias("panel"), F.lit(1).alias("position"),
+                                F.lit(None).cast("string").alias("label"), "total_observations", "on_time_count",
+                                "otp_pct")
+    daily = network_trend(base) if route == "All" else route_trend(base, route)
+    trend = daily.select(F.lit("trend").alias("panel"),
+                         F.row_number().over(Window.orderBy("dt")).cast("int").alias("position"),
+                         F.col("dt").cast("string").alias("label"), "total_observations", "on_time_count",
+                         "otp_pct")
+    worst = worst_routes(base, min_obs, k).select(
+        F.lit("worst").alias("panel"), F.col("rank").cast("int").alias("position"),
+        F.col("route_label").alias("label"), "total_observations", "on_time_count", "otp_pct")
+    return kpi.unionByName(trend).unionByName(worst)
+
+
+DASHBOARD_FOR_RANGE_SQL = f"""WITH {ROUTE_REPORT_CTE},
+base AS (SELECT * FROM route_report WHERE dt BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'),
+base_totals AS (
+    SELECT route_id, route_label, CAST(sum(on_time_count) AS BIGINT) AS on_time_count,
+           CAST(sum(total_observations) AS BIGINT) AS total_observations,
+           round_even(CAST(sum(on_time_count) AS DOUBLE) / sum(total_observations) * 100 * 10, 0) / 10 AS otp_pct
+    FROM base WHERE route_id IS NOT NULL GROUP BY route_id, route_label
+),
+base_worst AS (
+    SELECT CAST(row_number() OVER (ORDER BY otp_pct, route_id, route_label) AS INTEGER) AS rank, *
+    FROM base_totals WHERE total_observations >= 100 ORDER BY otp_pct, route_id, route_label LIMIT 10
+)
+SELECT 'kpi' AS panel, 1 AS position, CAST(NULL AS VARCHAR) AS label,
+       CAST(coalesce(sum(total_observations), 0) AS BIGINT) AS total_observations,
+       CAST(coalesce(sum(on_time_count), 0) AS BIGINT) AS on_time_count,
+       CASE WHEN coalesce(sum(total_observations), 0) > 0
+            THEN round_even(CAST(sum(on_time_count) AS DOUBLE) / sum(total_observations) * 100 * 10, 0) / 10
+            ELSE 0.0 END AS otp_pct
+FROM base
+UNION ALL
+SELECT 'trend', CAST(row_number() OVER (ORDER BY dt) AS INTEGER), CAST(dt AS VARCHAR),
+       CAST(sum(total_observations) AS BIGINT), CAST(sum(on_time_count) AS BIGINT),
+       round_even(CAST(sum(on_time_count) AS DOUBLE) / sum(total_observations) * 100 * 100, 0) / 100
+FROM base GROUP BY dt
+UNION ALL
+SELECT 'worst', rank, route_label, total_observations, on_time_count, otp_pct FROM base_worst"""
