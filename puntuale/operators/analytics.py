@@ -123,8 +123,8 @@ def unmatched_observations(observations: DataFrame, staged_stop_times: DataFrame
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.
-_OTP_SQL = ("CAST(count(*) AS BIGINT) AS total_observations, CAST(count_if(is_on_time) AS BIGINT) AS on_time_count, "
-            "round(CAST(count_if(is_on_time) AS DOUBLE) / count(*) * 100 * 100) / 100 AS otp_pct")
+_OTP_SQL = ("CAST(count(*) AS BIGINT) AS total_observations, CAST(count(*) FILTER (WHERE is_on_time) AS BIGINT) AS on_time_count, "
+            "round(CAST(count(*) FILTER (WHERE is_on_time) AS DOUBLE) / count(*) * 100 * 100) / 100 AS otp_pct")
 STOP_DAILY_OTP_SQL = f"WITH {LATEST_STOP_REPORTS_CTE} SELECT dt, stop_id, {_OTP_SQL} FROM match_schedule GROUP BY ALL"
 ROUTE_HOURLY_OTP_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE}, hourly AS (
     SELECT o.route_id, CAST(hour(timezone('Europe/Rome', timezone('UTC', o.feed_at))) AS INTEGER) AS hour,
@@ -134,8 +134,8 @@ ROUTE_HOURLY_OTP_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE}, hourly AS (
     WHERE o.feed_at IS NOT NULL)
 SELECT route_id, hour, {_OTP_SQL} FROM hourly GROUP BY ALL"""
 WORST_TRIPS_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE}, per_trip AS (
-    SELECT trip_id, CAST(count(*) AS BIGINT) AS total_observations, CAST(count_if(is_on_time) AS BIGINT) AS on_time_count,
-           CAST(count_if(is_on_time) AS DOUBLE) / count(*) * 100 AS otp_pct
+    SELECT trip_id, CAST(count(*) AS BIGINT) AS total_observations, CAST(count(*) FILTER (WHERE is_on_time) AS BIGINT) AS on_time_count,
+           CAST(count(*) FILTER (WHERE is_on_time) AS DOUBLE) / count(*) * 100 AS otp_pct
     FROM match_schedule GROUP BY trip_id HAVING count(*) >= 20)
 SELECT CAST(row_number() OVER (ORDER BY otp_pct, total_observations DESC, trip_id) AS INTEGER) AS rank,
        trip_id, total_observations, on_time_count, otp_pct

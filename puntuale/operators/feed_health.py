@@ -105,7 +105,7 @@ SELECT {_DAY} AS day, CAST(floor((feed_timestamp % 86400) / 3600) AS INTEGER) AS
        CAST(count(DISTINCT feed_timestamp) AS BIGINT) AS snapshots, CAST(count(*) AS BIGINT) AS rows
 FROM trip_updates WHERE feed_timestamp IS NOT NULL GROUP BY ALL"""
 LATE_ARRIVING_ROWS_SQL = f"""
-SELECT dt, CAST(count(*) AS BIGINT) AS rows, CAST(count_if({_DAY} < dt) AS BIGINT) AS late_rows,
+SELECT dt, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {_DAY} < dt) AS BIGINT) AS late_rows,
        CAST(max(CASE WHEN {_DAY} < dt THEN floor(((dt - DATE '1970-01-01') * 86400 + hour * 3600 - feed_timestamp) / 3600)
                 END) AS BIGINT) AS max_lag_hours
 FROM trip_updates GROUP BY dt"""
@@ -128,16 +128,16 @@ REPEATED_POLLS_SQL = REPEATED_POLLS_SQL.replace(
     "vehicle_timestamp, congestion_level, dt, hour")
 VEHICLE_POSITION_QUALITY_DAILY_SQL = f"""WITH {STAGE_VEHICLE_POSITIONS_CTE}
 SELECT CAST(feed_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS positions,
-       CAST(count_if(latitude < 40.9 OR latitude > 41.3 OR longitude < 16.6 OR longitude > 17.1) AS BIGINT) AS bad_position,
-       CAST(count_if(speed < 0 OR speed > 120) AS BIGINT) AS bad_speed
+       CAST(count(*) FILTER (WHERE latitude < 40.9 OR latitude > 41.3 OR longitude < 16.6 OR longitude > 17.1) AS BIGINT) AS bad_position,
+       CAST(count(*) FILTER (WHERE speed < 0 OR speed > 120) AS BIGINT) AS bad_speed
 FROM stage_vehicle_positions WHERE feed_at IS NOT NULL GROUP BY ALL"""
 VEHICLE_SPEED_BY_ROUTE_SQL = f"""WITH {STAGE_VEHICLE_POSITIONS_CTE}
 SELECT route_id, CAST(count(*) AS BIGINT) AS positions,
-       CAST(count_if(speed BETWEEN 0 AND 120) AS BIGINT) AS valid_speeds,
+       CAST(count(*) FILTER (WHERE speed BETWEEN 0 AND 120) AS BIGINT) AS valid_speeds,
        avg(CASE WHEN speed BETWEEN 0 AND 120 THEN speed END) AS mean_speed,
        max(CASE WHEN speed BETWEEN 0 AND 120 THEN speed END) AS max_speed,
-       CASE WHEN count_if(speed BETWEEN 0 AND 120) > 0
-            THEN count_if(speed = 0) / count_if(speed BETWEEN 0 AND 120) END AS stopped_share
+       CASE WHEN count(*) FILTER (WHERE speed BETWEEN 0 AND 120) > 0
+            THEN count(*) FILTER (WHERE speed = 0) / count(*) FILTER (WHERE speed BETWEEN 0 AND 120) END AS stopped_share
 FROM stage_vehicle_positions GROUP BY route_id"""
 VEHICLE_TRIP_CONFLICTS_SQL = """
 SELECT vehicle_id, feed_timestamp, CAST(count(DISTINCT trip_id) AS BIGINT) AS trips,

@@ -126,8 +126,8 @@ match_schedule AS (
 ),
 daily_route_otp AS (
     SELECT dt, route_id, CAST(count(*) AS BIGINT) AS total_observations,
-           CAST(count_if(is_on_time) AS BIGINT) AS on_time_count,
-           round(CAST(count_if(is_on_time) AS DOUBLE) / count(*) * 100 * 100) / 100 AS otp_pct
+           CAST(count(*) FILTER (WHERE is_on_time) AS BIGINT) AS on_time_count,
+           round(CAST(count(*) FILTER (WHERE is_on_time) AS DOUBLE) / count(*) * 100 * 100) / 100 AS otp_pct
     FROM match_schedule GROUP BY dt, route_id
 )"""
 

@@ -156,10 +156,10 @@ def evaluate_rules(models: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFA
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.
 CHECK_NOT_NULL_SQL = f"""WITH {STAGE_TRIP_UPDATES_CTE}
-SELECT 'entity_id' AS column_name, CAST(count_if(entity_id IS NULL) AS BIGINT) AS violations FROM stage_trip_updates
-UNION ALL SELECT 'trip_id', CAST(count_if(trip_id IS NULL) AS BIGINT) FROM stage_trip_updates
-UNION ALL SELECT 'stop_id', CAST(count_if(stop_id IS NULL) AS BIGINT) FROM stage_trip_updates
-UNION ALL SELECT 'feed_at', CAST(count_if(feed_at IS NULL) AS BIGINT) FROM stage_trip_updates"""
+SELECT 'entity_id' AS column_name, CAST(count(*) FILTER (WHERE entity_id IS NULL) AS BIGINT) AS violations FROM stage_trip_updates
+UNION ALL SELECT 'trip_id', CAST(count(*) FILTER (WHERE trip_id IS NULL) AS BIGINT) FROM stage_trip_updates
+UNION ALL SELECT 'stop_id', CAST(count(*) FILTER (WHERE stop_id IS NULL) AS BIGINT) FROM stage_trip_updates
+UNION ALL SELECT 'feed_at', CAST(count(*) FILTER (WHERE feed_at IS NULL) AS BIGINT) FROM stage_trip_updates"""
 CHECK_UNIQUE_SQL = """
 SELECT 'routes' AS table_name, route_id AS value, CAST(count(*) AS BIGINT) AS occurrences
 FROM routes WHERE route_id IS NOT NULL GROUP BY route_id HAVING count(*) > 1
@@ -172,13 +172,13 @@ SELECT entity_id, feed_at, CAST(count(*) AS BIGINT) AS occurrences
 FROM stage_trip_updates GROUP BY entity_id, feed_at HAVING count(*) > 1"""
 CHECK_RANGE_SQL = f"""WITH {STAGE_TRIP_UPDATES_CTE}, {STAGE_VEHICLE_POSITIONS_CTE}
 SELECT 'stg_trip_updates' AS model, 'arrival_delay' AS column_name, -60.0::DOUBLE AS low, 120.0::DOUBLE AS high,
-       CAST(count_if(arrival_delay < -60 OR arrival_delay > 120) AS BIGINT) AS violations FROM stage_trip_updates
+       CAST(count(*) FILTER (WHERE arrival_delay < -60 OR arrival_delay > 120) AS BIGINT) AS violations FROM stage_trip_updates
 UNION ALL SELECT 'stg_vehicle_positions', 'latitude', 40.9, 41.3,
-       CAST(count_if(latitude < 40.9 OR latitude > 41.3) AS BIGINT) FROM stage_vehicle_positions
+       CAST(count(*) FILTER (WHERE latitude < 40.9 OR latitude > 41.3) AS BIGINT) FROM stage_vehicle_positions
 UNION ALL SELECT 'stg_vehicle_positions', 'longitude', 16.6, 17.1,
-       CAST(count_if(longitude < 16.6 OR longitude > 17.1) AS BIGINT) FROM stage_vehicle_positions
+       CAST(count(*) FILTER (WHERE longitude < 16.6 OR longitude > 17.1) AS BIGINT) FROM stage_vehicle_positions
 UNION ALL SELECT 'stg_vehicle_positions', 'speed', 0.0, 120.0,
-       CAST(count_if(speed < 0 OR speed > 120) AS BIGINT) FROM stage_vehicle_positions"""
+       CAST(count(*) FILTER (WHERE speed < 0 OR speed > 120) AS BIGINT) FROM stage_vehicle_positions"""
 
 
 def _rule_sql(rule: Rule, relation: str) -> str:
