@@ -47,6 +47,11 @@ def _dynamic_write(df: DataFrame, path: str, partition: str = "month") -> None:
      .partitionBy(partition).parquet(path))
 
 
+def write_month(df: DataFrame, out_root: str, entity: str, month: str) -> None:
+    """Write one entity-month of flat rows as ``{out_root}/{entity}/month={month}``, replacing only it."""
+    df.drop("month").write.mode("overwrite").parquet(f"{out_root}/{entity}/month={month}")
+
+
 def read_flat(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
     """All written months of one entity, with the flat columns plus ``month``."""
     return spark.read.schema(with_month(_SCHEMA[entity])).parquet(f"{out_root}/{entity}")
