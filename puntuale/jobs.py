@@ -507,3 +507,7 @@ def arrival_times_from_positions(spark: SparkSession, root: str) -> DataFrame:
     return SD.arrivals_from_positions(read_table(spark, root, "vehicle_positions"),
                                       read_table(spark, root, "route_aliases"), read_table(spark, root, "stop_times"),
                                       P.stop_observations(_staged_trip_updates(spark, root)))
+
+
+def null_delay_losses(spark: SparkSession, root: str) -> DataFrame:
+    return A.null_delay_losses(_staged_trip_updates(spark, root))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puntuale.functions import local_wall_clock, pct_half_up
-from puntuale.operators.punctuality import LATEST_STOP_REPORTS_CTE, TIMETABLE_KEY, otp_by
+from puntuale.operators.punctuality import (LATEST_STOP_REPORTS_CTE, STOP_VISIT_KEY, TIMETABLE_KEY,
+                                            latest_stop_reports, otp_by, with_feed_day)
 
 
 def stop_daily_otp(weighted: DataFrame) -> DataFrame:
@@ -174,3 +175,22 @@ FROM stop_observations o
 WHERE NOT EXISTS (SELECT 1 FROM stop_times st WHERE st.trip_id = o.trip_id AND st.stop_id = o.stop_id
                                                AND st.stop_sequence = o.stop_sequence)
 GROUP BY ALL"""
+
+
+def null_delay_losses(staged: DataFrame) -> DataFrame:
+    """Stop visits missing from the observations because their newest report has no delay
+    although an older report of the same visit and day had one, per UTC day and route."""
+    had_delay = (with_feed_day(staged).where(F.col("arrival_delay").isNotNull())
+                 .select(*STOP_VISIT_KEY).distinct())
+    lost = (latest_stop_reports(staged).where(F.col("arrival_delay").isNull())
+            .join(had_delay, list(STOP_VISIT_KEY), "left_semi"))
+    return lost.groupBy("dt", "route_id").agg(F.count(F.lit(1)).alias("lost_visits"))
+
+
+NULL_DELAY_LOSSES_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
+had_delay AS (SELECT DISTINCT trip_id, stop_id, stop_sequence, CAST(feed_at AS DATE) AS dt
+              FROM stage_trip_updates WHERE arrival_delay IS NOT NULL)
+SELECT l.dt, l.route_id, CAST(count(*) AS BIGINT) AS lost_visits
+FROM latest_stop_reports l JOIN had_delay h
+  ON l.trip_id = h.trip_id AND l.stop_id = h.stop_id AND l.stop_sequence = h.stop_sequence AND l.dt = h.dt
+WHERE l.arrival_delay IS NULL GROUP BY ALL"""
