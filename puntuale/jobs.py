@@ -353,18 +353,20 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Stored mart -----------------------------------------------------------------------------------
 
-def _mart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def mart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mart's inputs: flat trip updates, the alias seed and the timetable."""
     return (read_table(spark, root, "trip_updates"), read_table(spark, root, "route_aliases"),
             read_table(spark, root, "stop_times"))
 
 
-def _first_run_rows(trip_updates: DataFrame) -> DataFrame:
+def first_run_rows(trip_updates: DataFrame) -> DataFrame:
+    """The rows seen by the first of two incremental runs: storage days up to the cut."""
     return trip_updates.where(F.col("dt") <= F.lit(FIRST_RUN_LAST_FOLDER_DAY).cast("date"))
 
 
 def build_otp_mart(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "build-otp-mart")
-    run = M.build_mart(spark, *_mart_inputs(spark, root), f"{folder}/mart_otp_summary")
+    run = M.build_mart(spark, *mart_inputs(spark, root), f"{folder}/mart_otp_summary")
     run.checks.write.mode("overwrite").parquet(f"{folder}/mart_checks")
     return run.mart
 
@@ -376,8 +378,8 @@ def write_otp_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _two_incremental_runs(spark: SparkSession, root: str, path: str) -> DataFrame:
-    trip_updates, aliases, stop_times = _mart_inputs(spark, root)
-    M.refresh_mart(spark, _first_run_rows(trip_updates), aliases, stop_times, path)
+    trip_updates, aliases, stop_times = mart_inputs(spark, root)
+    M.refresh_mart(spark, first_run_rows(trip_updates), aliases, stop_times, path)
     return M.refresh_mart(spark, trip_updates, aliases, stop_times, path).mart
 
 
@@ -387,12 +389,12 @@ def refresh_otp_mart(spark: SparkSession, root: str) -> DataFrame:
 
 def full_refresh_otp_mart(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'full-refresh-otp-mart')}/mart_otp_summary"
-    return M.build_mart(spark, *_mart_inputs(spark, root), path).mart
+    return M.build_mart(spark, *mart_inputs(spark, root), path).mart
 
 
 def after_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
-    trip_updates, aliases, stop_times = _mart_inputs(spark, root)
-    first = P.otp_mart(_first_run_rows(trip_updates), aliases, stop_times)
+    trip_updates, aliases, stop_times = mart_inputs(spark, root)
+    first = P.otp_mart(first_run_rows(trip_updates), aliases, stop_times)
     hwm = first.agg(F.max("dt")).first()[0]
     return M.observations_after(trip_updates, aliases, hwm)
 
@@ -405,7 +407,8 @@ def incremental_drift(spark: SparkSession, root: str) -> DataFrame:
 def gated_mart_build(spark: SparkSession, root: str) -> DataFrame:
     names = ("trip_updates", "vehicle_positions", "routes", "stops", "stop_times", "route_aliases")
     tables = {n: read_table(spark, root, n) for n in names}
-    return M.gated_build(spark, tables, f"{run_folder(spark, 'gated-mart-build')}/mart_otp_summary")
+    folder = run_folder(spark, "gated-mart-build")
+    return M.gated_build(spark, tables, f"{folder}/mart_otp_summary", checks_path=f"{folder}/checks")
 
 
 # Ingestion -------------------------------------------------------------------------------------

@@ -154,6 +154,21 @@ def evaluate_rules(models: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFA
     return report.withColumn("status", status)
 
 
+class QualityError(RuntimeError):
+    """Raised when error-level rules have violations."""
+
+
+def assert_no_errors(report: DataFrame) -> None:
+    """Fail the build when any error-level rule of a report from :func:`evaluate_rules` has violations.
+
+    The report is a handful of rows, one per rule, so collecting it is cheap.
+    """
+    failing = report.where((F.col("severity") == "error") & (F.col("violations") > 0)).collect()
+    if failing:
+        rules = ", ".join(f"{r.model}.{r.check_name}({r.column_names})={r.violations}" for r in failing)
+        raise QualityError(f"error-level checks failed: {rules}")
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests.
 CHECK_NOT_NULL_SQL = f"""WITH {STAGE_TRIP_UPDATES_CTE}
 SELECT 'entity_id' AS column_name, CAST(count(*) FILTER (WHERE entity_id IS NULL) AS BIGINT) AS violations FROM stage_trip_updates

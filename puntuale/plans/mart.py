@@ -141,13 +141,14 @@ MODEL_INPUTS: Mapping[str, tuple[str, ...]] = {
 
 
 def gated_build(spark: SparkSession, tables: Mapping[str, DataFrame], mart_path: str,
-                rules: tuple[Q.Rule, ...] = Q.DEFAULT_RULES) -> DataFrame:
+                rules: tuple[Q.Rule, ...] = Q.DEFAULT_RULES, checks_path: str | None = None) -> DataFrame:
     """Build the models in order, check each, and skip models whose inputs failed an error check.
 
     ``tables`` holds trip_updates, vehicle_positions, routes, stops,
     stop_times and route_aliases. The mart is written only when it is built.
     Returns one row per model: status, and the number of failing error and
-    warn checks (NULL when skipped).
+    warn checks (NULL when skipped). With ``checks_path``, every check result
+    of the built models, warnings included, is stored there.
     """
     aliases = tables["route_aliases"]
     definitions = {
@@ -163,6 +164,7 @@ def gated_build(spark: SparkSession, tables: Mapping[str, DataFrame], mart_path:
     built: dict[str, DataFrame] = {}
     blocked: set[str] = set()
     rows = []
+    check_rows = []
     for model, inputs in MODEL_INPUTS.items():
         if any(i in blocked for i in inputs):
             blocked.add(model)
@@ -175,9 +177,13 @@ def gated_build(spark: SparkSession, tables: Mapping[str, DataFrame], mart_path:
         built[model] = df
         model_rules = tuple(r for r in rules if r.model == model)
         results = Q.evaluate_rules({model: df}, model_rules).collect() if model_rules else []
+        check_rows.extend(tuple(r) for r in results)
         errors = sum(1 for r in results if r.severity == "error" and r.violations > 0)
         warns = sum(1 for r in results if r.severity == "warn" and r.violations > 0)
         if errors:
             blocked.add(model)
         rows.append((model, "built", errors, warns))
+    if checks_path is not None:
+        spark.createDataFrame(check_rows, "model string, check_name string, column_names string, severity string, "
+                                          "violations bigint, status string").write.mode("overwrite").parquet(checks_path)
     return spark.createDataFrame(rows, "model string, status string, error_failures bigint, warn_failures bigint")

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from puntuale.operators import punctuality as P
 from puntuale.plans.storage import has_data_files
-from puntuale.schemas import S, L, _struct
-from pyspark.sql import types as T
+from puntuale.schemas import L, S, struct_of
 
-LATEST_REPORTS = _struct(
+LATEST_REPORTS = struct_of(
     ("entity_id", S), ("trip_id", S), ("route_id", S), ("stop_sequence", L), ("stop_id", S),
     ("arrival_delay", L), ("arrived_at", T.TimestampType()), ("departure_delay", L),
     ("departed_at", T.TimestampType()), ("trip_delay", L), ("feed_at", T.TimestampType()), ("dt", T.DateType()),
@@ -35,18 +35,21 @@ def write_latest(df: DataFrame, path: str, replace_all: bool) -> None:
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy("dt").parquet(path))
 
 
-def merge_latest_reports(spark: SparkSession, path: str, staged_batch: DataFrame, staging_path: str) -> DataFrame:
+def merge_latest_reports(spark: SparkSession, path: str, staged_batch: DataFrame, staging_path: str,
+                         days: list | None = None) -> DataFrame:
     """Merge staged trip updates into the stored newest-report table at ``path``.
 
     ``staging_path`` is a fresh folder for the merged copy of the touched days.
     Keys match with NULLs equal (the window groups NULLs together); for each
-    key the row that wins the report order is kept, stored or new.
+    key the row that wins the report order is kept, stored or new. ``days``
+    may pass the batch's distinct days when the caller already has them.
     """
     batch = P.latest_stop_reports(staged_batch)
     if not has_data_files(spark, path):
         write_latest(batch, path, replace_all=True)
         return read_latest(spark, path)
-    days = [r[0] for r in batch.select("dt").distinct().collect()]
+    if days is None:
+        days = [r[0] for r in batch.select("dt").distinct().collect()]
     if not days:
         return read_latest(spark, path)
     known = [d for d in days if d is not None]

@@ -17,16 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder exists and holds at least one non-hidden file at any depth."""
-    if not path_exists(spark, path):
-        return False
-    fs, p = _fs_path(spark, path)
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+    """True when the folder exists and holds a data file or partition folder (not only markers).
+
+    Only the top level is listed, so the check costs one listing whatever the
+    table's size.
+    """
+    return any(not name.startswith(("_", ".")) for name in list_children(spark, path))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

@@ -7,18 +7,18 @@ from pyspark.sql import types as T
 S, L, D, I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-TRIP_UPDATES = _struct(
+TRIP_UPDATES = struct_of(
     ("feed_timestamp", L), ("entity_id", S), ("trip_id", S), ("route_id", S),
     ("stop_sequence", L), ("stop_id", S), ("arrival_delay", L), ("arrival_time", L),
     ("departure_delay", L), ("departure_time", L), ("schedule_relationship", S),
     ("trip_delay", L), ("dt", T.DateType()), ("hour", I),
 )
 
-VEHICLE_POSITIONS = _struct(
+VEHICLE_POSITIONS = struct_of(
     ("feed_timestamp", L), ("entity_id", S), ("trip_id", S), ("route_id", S),
     ("start_date", S), ("vehicle_id", S), ("vehicle_label", S), ("latitude", D),
     ("longitude", D), ("speed", D), ("current_stop_sequence", L), ("stop_id", S),
@@ -27,15 +27,15 @@ VEHICLE_POSITIONS = _struct(
 )
 
 # GTFS stop_times.txt, bound by position in this order.
-STOP_TIMES = _struct(
+STOP_TIMES = struct_of(
     ("trip_id", S), ("arrival_time", S), ("departure_time", S), ("stop_id", S),
     ("stop_sequence", L), ("stop_headsign", S), ("pickup_type", L), ("drop_off_type", L),
     ("shape_dist_traveled", D), ("timepoint", S),
 )
 
-ROUTE_ALIASES = _struct(("route_id_rt", S), ("route_id_static", S))
+ROUTE_ALIASES = struct_of(("route_id_rt", S), ("route_id_static", S))
 
-MART = _struct(
+MART = struct_of(
     ("dt", T.DateType()), ("route_id", S), ("total_observations", L),
     ("on_time_count", L), ("otp_pct", D),
 )
@@ -43,24 +43,24 @@ MART = _struct(
 # One snapshot document with the canonical key spelling of the feed.
 # Enumerated codes (schedule relationship, status, congestion) may be numbers
 # or names in the feed, so they are read as text.
-_TRIP = _struct(("TripId", S), ("RouteId", S), ("StartDate", S))
-_STOP_EVENT = _struct(("Delay", L), ("Time", L))
-_STOP_TIME_UPDATE = _struct(
+_TRIP = struct_of(("TripId", S), ("RouteId", S), ("StartDate", S))
+_STOP_EVENT = struct_of(("Delay", L), ("Time", L))
+_STOP_TIME_UPDATE = struct_of(
     ("StopSequence", L), ("StopId", S), ("Arrival", _STOP_EVENT),
     ("Departure", _STOP_EVENT), ("schedule_relationship", S),
 )
-_TRIP_UPDATE = _struct(
+_TRIP_UPDATE = struct_of(
     ("Trip", _TRIP), ("Delay", L), ("StopTimeUpdates", T.ArrayType(_STOP_TIME_UPDATE)),
 )
-_VEHICLE_POSITION = _struct(
-    ("Trip", _TRIP), ("Vehicle", _struct(("Id", S), ("Label", S))),
-    ("Position", _struct(("Latitude", D), ("Longitude", D), ("Speed", D))),
+_VEHICLE_POSITION = struct_of(
+    ("Trip", _TRIP), ("Vehicle", struct_of(("Id", S), ("Label", S))),
+    ("Position", struct_of(("Latitude", D), ("Longitude", D), ("Speed", D))),
     ("CurrentStopSequence", L), ("StopId", S), ("CurrentStatus", S),
     ("Timestamp", L), ("congestion_level", S),
 )
-FEED_DOCUMENT = _struct(
-    ("header", _struct(("Timestamp", L))),
-    ("Entities", T.ArrayType(_struct(("Id", S), ("TripUpdate", _TRIP_UPDATE), ("Vehicle", _VEHICLE_POSITION)))),
+FEED_DOCUMENT = struct_of(
+    ("header", struct_of(("Timestamp", L))),
+    ("Entities", T.ArrayType(struct_of(("Id", S), ("TripUpdate", _TRIP_UPDATE), ("Vehicle", _VEHICLE_POSITION)))),
 )
 
 
