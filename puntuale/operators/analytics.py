@@ -113,14 +113,23 @@ def approx_delay_quantiles_by_route(matched: DataFrame, accuracy: int = 10000) -
 
 
 def unmatched_observations(observations: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
-    """Observations without a timetable row, per day, route and reason (unknown trip or stop visit)."""
+    """Observations without a timetable row, per day, route and reason (unknown trip or stop visit).
+
+    Rows with a NULL key can never match, so they are classified directly and
+    never enter a join: a NULL-heavy key cannot pile up in one join partition.
+    """
     keys = staged_stop_times.select(*TIMETABLE_KEY).distinct()
     trips = staged_stop_times.where(F.col("trip_id").isNotNull()).select("trip_id").distinct() \
         .withColumn("_known_trip", F.lit(True))
-    unmatched = observations.join(keys, list(TIMETABLE_KEY), "left_anti")
+    keyed = F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull() & F.col("stop_sequence").isNotNull()
+    unmatched = observations.where(keyed).join(keys, list(TIMETABLE_KEY), "left_anti")
+    no_trip = observations.where(F.col("trip_id").isNull()).withColumn("reason", F.lit("unknown_trip"))
+    partial_key = observations.where(F.col("trip_id").isNotNull() & ~keyed)
     reason = F.when(F.col("_known_trip"), "unknown_stop_visit").otherwise("unknown_trip")
-    return (unmatched.join(trips, "trip_id", "left").withColumn("reason", reason)
-            .groupBy("dt", "route_id", "reason").agg(F.count(F.lit(1)).alias("observations")))
+    classified = (unmatched.unionByName(partial_key).join(trips, "trip_id", "left").withColumn("reason", reason)
+                  .drop("_known_trip"))
+    return (classified.unionByName(no_trip).groupBy("dt", "route_id", "reason")
+            .agg(F.count(F.lit(1)).alias("observations")))
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

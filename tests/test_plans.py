@@ -26,15 +26,23 @@ def _rows(df):
 
 
 def test_write_mart_partitions_by_day(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
     root = os.path.join(data_dir, "odd")
     mart = P.otp_mart(*_inputs(spark, root))
     path = f"{scratch}/mart"
     M.write_mart(mart, path)
     assert _rows(M.read_mart(spark, path)) == _rows(mart)
-    for part in (p for p in list_children(spark, path) if p.startswith("dt=") and "HIVE" not in p):
+    stored = {}
+    for part in (p for p in list_children(spark, path) if p.startswith("dt=")):
         day = part[3:]
-        days = {r[0] for r in spark.read.parquet(f"{path}/{part}").selectExpr("1").collect()}
-        assert days and M.read_mart(spark, path).where(F.col("dt") == day).count() > 0
+        for name in (n for n in os.listdir(f"{path}/{part}") if n.endswith(".parquet")):
+            routes = pq.ParquetFile(f"{path}/{part}/{name}").read().column("route_id").to_pylist()
+            assert routes == sorted(routes, key=lambda r: (r is not None, r or ""))
+            stored.setdefault(day, []).extend(routes)
+    expected = {}
+    for r in mart.collect():
+        expected.setdefault("__HIVE_DEFAULT_PARTITION__" if r.dt is None else r.dt.isoformat(), []).append(r.route_id)
+    assert {d: sorted(v, key=repr) for d, v in stored.items()} == {d: sorted(v, key=repr) for d, v in expected.items()}
 
 
 def test_refresh_ignores_late_rows_and_is_idempotent(spark, data_dir, scratch):
