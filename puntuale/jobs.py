@@ -446,7 +446,8 @@ def quarantine_bad_feed_files(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "quarantine")
     bad = FD.bad_members(FD.parse_members(_members(spark, root))).withColumn("month", FD.archive_month())
     (bad.write.mode("overwrite").partitionBy("month").parquet(f"{out}/members"))
-    stored = spark.read.parquet(f"{out}/members")
+    stored = spark.read.schema("archive string, member_path string, reason string, month string").parquet(
+        f"{out}/members")
     stored.groupBy("archive").agg(F.count(F.lit(1)).alias("quarantined")).write.mode("overwrite").parquet(
         f"{out}/per_archive")
     return stored.select("archive", "member_path", "reason")

@@ -22,6 +22,8 @@ from puntuale.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
 from puntuale.sources import feed as FD
 
 ENTITIES = (FD.TRIP_UPDATE_ENTITY, FD.VEHICLE_POSITION_ENTITY)
+QUARANTINE = T.StructType([T.StructField(n, T.StringType(), True)
+                           for n in ("archive", "member_path", "reason", "body", "month")])
 _FLATTEN = {FD.TRIP_UPDATE_ENTITY: FL.flatten_trip_updates, FD.VEHICLE_POSITION_ENTITY: FL.flatten_vehicle_positions}
 _SCHEMA = {FD.TRIP_UPDATE_ENTITY: TRIP_UPDATES, FD.VEHICLE_POSITION_ENTITY: VEHICLE_POSITIONS}
 
@@ -76,7 +78,7 @@ def ingest_entity(spark: SparkSession, feed_files: DataFrame, entity: str, out_r
                    f"{out_root}/quarantine/{entity}")
     per_month = parsed.groupBy("month").agg(
         F.count(F.lit(1)).alias("members"), F.count_if(~F.col("parsed")).alias("bad_members"))
-    quarantined = (spark.read.parquet(f"{out_root}/quarantine/{entity}").groupBy("month")
+    quarantined = (spark.read.schema(QUARANTINE).parquet(f"{out_root}/quarantine/{entity}").groupBy("month")
                    .agg(F.count(F.lit(1)).alias("quarantined")))
     written = read_flat(spark, out_root, entity).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
     return (per_month.join(quarantined, "month", "left").join(written, "month", "left")
