@@ -112,9 +112,8 @@ def test_service_date_anchoring(spark):
         SD.service_day_start_epoch(F.lit(dt.date(2025, 10, 26))).alias("dst_start")).first()
     assert (row.secs, row.early, row.bad) == (90600, 25500, None)
     assert row.day == dt.date(2025, 10, 1)
-    # On the day summer time ends, noon minus 12h is 23:00 UTC of the day before (00:00 CEST).
-    assert row.dst_start == int(dt.datetime(2025, 10, 25, 22, 0, tzinfo=dt.UTC).timestamp()) + 3600 * 0 or \
-        row.dst_start == int(dt.datetime(2025, 10, 25, 23, 0, tzinfo=dt.UTC).timestamp())
+    # On the day summer time ends, local noon is 11:00 UTC, so noon minus 12h is 23:00 UTC the day before.
+    assert row.dst_start == int(dt.datetime(2025, 10, 25, 23, 0, tzinfo=dt.UTC).timestamp())
 
 
 def test_service_day_totals_cover_matched_observations(spark, data_dir):
