@@ -488,18 +488,18 @@ def dashboard_for_range(spark: SparkSession, root: str) -> DataFrame:
 
 # Learned models and time-of-service analyses ---------------------------------------------------
 
-def _model_rows(spark: SparkSession, root: str) -> DataFrame:
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
     return ML.model_rows(_flagged(spark, root), ST.stage_stop_times(read_table(spark, root, "stop_times")))
 
 
 def delay_prediction_model(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "delay-model")
-    return ML.delay_model(_model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
+    return ML.delay_model(model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
 
 
 def on_time_classifier(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "on-time-model")
-    return ML.on_time_model(_model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
+    return ML.on_time_model(model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
 
 
 def service_day_otp(spark: SparkSession, root: str) -> DataFrame:

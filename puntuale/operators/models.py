@@ -56,52 +56,112 @@ def with_route_stat(train: DataFrame, test: DataFrame, stat, name: str = "route_
 
 
 def split_by_day(rows: DataFrame, last_train_day: str) -> tuple[DataFrame, DataFrame]:
+    """Training rows (UTC day up to ``last_train_day``) and test rows (later days)."""
     cut = F.lit(_dt.date.fromisoformat(last_train_day))
     return rows.where(F.col("dt") <= cut), rows.where(F.col("dt") > cut)
 
 
+# Days at the end of the training span held out to choose between the boosted model and the route rule.
+VALIDATION_DAYS = 14
+
+
+def _route_rule(train: DataFrame, stat, fallback) -> DataFrame:
+    return train.groupBy("route_key").agg(stat.alias("_rule")).withColumn("_fallback", F.lit(fallback))
+
+
+def _apply_rule(rule: DataFrame, df: DataFrame) -> DataFrame:
+    fallback = rule.select("_fallback").first()
+    value = fallback[0] if fallback else None
+    return df.join(rule.select("route_key", "_rule"), "route_key", "left").withColumn(
+        "prediction", F.coalesce(F.col("_rule"), F.lit(value)).cast("double")).drop("_rule")
+
+
+def _fit_and_choose(train: DataFrame, estimator, label_stat, rule_stat, rule_fallback, loss, last_train_day: str,
+                    model_path: str):
+    """Fit the boosted model and the per-route rule, keep whichever has the lower validation loss.
+
+    The validation split is the last :data:`VALIDATION_DAYS` training days;
+    the chosen model is then refit on all training rows and stored at
+    ``model_path`` (a Spark ML pipeline, or the rule's per-route table).
+    Returns a function that adds ``prediction`` to a DataFrame of test rows.
+    """
+    cut = (_dt.date.fromisoformat(last_train_day) - _dt.timedelta(days=VALIDATION_DAYS)).isoformat()
+    fit, valid = split_by_day(train, cut)
+    fit_s, valid_s = with_route_stat(fit, valid, label_stat)
+    boosted_loss = loss(_pipeline(estimator).fit(fit_s).transform(valid_s))
+    rule_loss = loss(_apply_rule(_route_rule(fit, rule_stat, rule_fallback(fit)), valid))
+    if boosted_loss is not None and (rule_loss is None or boosted_loss <= rule_loss):
+        train_s = with_route_stat(train, train, label_stat)[0]
+        _pipeline(estimator).fit(train_s).write().overwrite().save(model_path)
+        model = PipelineModel.load(model_path)
+        return lambda test: model.transform(with_route_stat(train, test, label_stat)[1])
+    rule = _route_rule(train, rule_stat, rule_fallback(train))
+    rule.write.mode("overwrite").parquet(model_path)
+    stored = rule.sparkSession.read.parquet(model_path)
+    return lambda test: _apply_rule(stored, test)
+
+
 def delay_model(rows: DataFrame, last_train_day: str, model_path: str, predictions_path: str) -> DataFrame:
-    """Train a gradient-boosted regressor (absolute loss) and compare its test MAE with the route-mean baseline."""
+    """Predict arrival delays; compare the test MAE with the route-mean baseline.
+
+    Candidates are a gradient-boosted regressor with absolute loss and the
+    per-route median rule, chosen on held-out training days.
+    """
     valid = rows.where(F.col("arrival_delay").between(*DELAY_RANGE)).withColumn(
         "label", F.col("arrival_delay").cast("double"))
-    train, test = with_route_stat(*split_by_day(valid, last_train_day), F.median("label"))
-    model = _pipeline(GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=20,
-                                   maxDepth=3, minInstancesPerNode=50, stepSize=0.1, maxBins=64,
-                                   seed=7)).fit(train)
-    model.write().overwrite().save(model_path)
-    predicted = PipelineModel.load(model_path).transform(test)
+    train, test = split_by_day(valid, last_train_day)
+    estimator = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=20,
+                             maxDepth=3, minInstancesPerNode=50, stepSize=0.1, maxBins=64, seed=7)
+
+    def mae(df: DataFrame):
+        return df.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
+
+    predict = _fit_and_choose(train, estimator, F.median("label"), F.median("label"),
+                              lambda t: t.agg(F.median("label")).first()[0], mae, last_train_day, model_path)
+    predicted = predict(test)
     (predicted.select(*TIMETABLE_KEY, "dt", "route_id", "arrival_delay", "prediction")
      .write.mode("overwrite").parquet(predictions_path))
+    predicted_back = rows.sparkSession.read.parquet(predictions_path).withColumn(
+        "label", F.col("arrival_delay").cast("double")).withColumn("route_key", F.coalesce("route_id", F.lit("")))
     overall = train.agg(F.avg("label")).first()[0]
     route_means = train.groupBy("route_key").agg(F.avg("label").alias("_baseline"))
-    scored = (predicted.join(route_means, "route_key", "left")
+    scored = (predicted_back.join(route_means, "route_key", "left")
               .withColumn("_baseline", F.coalesce("_baseline", F.lit(overall))))
-    metrics = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
-                         F.avg(F.abs(F.col("_baseline") - F.col("label"))).alias("baseline_mae"),
-                         F.count(F.lit(1)).alias("test_rows"))
-    return metrics.crossJoin(train.agg(F.count(F.lit(1)).alias("train_rows"))).select(
+    metrics = scored.agg(F.count(F.lit(1)).alias("test_rows"),
+                         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
+                         F.avg(F.abs(F.col("_baseline") - F.col("label"))).alias("baseline_mae"))
+    return train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(metrics).select(
         "train_rows", "test_rows", "mae", "baseline_mae")
 
 
 def on_time_model(rows: DataFrame, last_train_day: str, model_path: str, predictions_path: str) -> DataFrame:
-    """Train a gradient-boosted classifier of ``is_on_time`` and compare its test accuracy with the
-    route-majority baseline (ties count as on time)."""
+    """Predict ``is_on_time``; compare the test accuracy with the route-majority baseline (ties count as on time).
+
+    Candidates are a gradient-boosted classifier and the per-route majority
+    rule, chosen on held-out training days.
+    """
     labelled = rows.withColumn("label", F.col("is_on_time").cast("double"))
-    train, test = with_route_stat(*split_by_day(labelled, last_train_day), F.avg("label"))
-    model = _pipeline(GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3,
-                                    minInstancesPerNode=50, stepSize=0.1, maxBins=64, seed=7)).fit(train)
-    model.write().overwrite().save(model_path)
-    predicted = PipelineModel.load(model_path).transform(test)
+    train, test = split_by_day(labelled, last_train_day)
+    estimator = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3,
+                              minInstancesPerNode=50, stepSize=0.1, maxBins=64, seed=7)
+    majority = (F.avg("label") >= 0.5).cast("double")
+
+    def error_rate(df: DataFrame):
+        return df.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0]
+
+    predict = _fit_and_choose(train, estimator, F.avg("label"), majority,
+                              lambda t: t.agg(majority).first()[0], error_rate, last_train_day, model_path)
+    predicted = predict(test)
     (predicted.select(*TIMETABLE_KEY, "dt", "route_id", "is_on_time", "prediction")
      .write.mode("overwrite").parquet(predictions_path))
-    overall_rate = train.agg(F.avg("label")).first()[0]
-    majority = train.groupBy("route_key").agg((F.avg("label") >= 0.5).cast("double").alias("_baseline"))
-    fallback = 1.0 if overall_rate is not None and overall_rate >= 0.5 else 0.0
-    scored = predicted.join(majority, "route_key", "left").withColumn(
-        "_baseline", F.coalesce("_baseline", F.lit(fallback)))
-    metrics = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-                         F.avg((F.col("_baseline") == F.col("label")).cast("double")).alias("baseline_accuracy"),
-                         F.count(F.lit(1)).alias("test_rows"))
-    return metrics.crossJoin(train.agg(F.count(F.lit(1)).alias("train_rows"))).select(
+    back = rows.sparkSession.read.parquet(predictions_path).withColumn(
+        "label", F.col("is_on_time").cast("double")).withColumn("route_key", F.coalesce("route_id", F.lit("")))
+    fallback = train.agg(majority).first()[0]
+    baseline = train.groupBy("route_key").agg(majority.alias("_baseline"))
+    scored = back.join(baseline, "route_key", "left").withColumn(
+        "_baseline", F.coalesce("_baseline", F.lit(fallback if fallback is not None else 1.0)))
+    metrics = scored.agg(F.count(F.lit(1)).alias("test_rows"),
+                         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                         F.avg((F.col("_baseline") == F.col("label")).cast("double")).alias("baseline_accuracy"))
+    return train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(metrics).select(
         "train_rows", "test_rows", "accuracy", "baseline_accuracy")
-
