@@ -108,3 +108,31 @@ def test_backfill_skips_missing_months(spark, data_dir, scratch):
     assert "month=2025-09" not in list_children(spark, f"{scratch}/trip_updates")
     assert sum(r.rows for r in audit if r.entity == "trip_updates") == IN.read_flat(spark, scratch,
                                                                                      "trip_updates").count()
+
+
+def test_epoch_cut_equals_day_filter(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    tu, aliases, stop_times = _inputs(spark, root)
+    hwm = P.otp_mart(tu.where("dt <= '2025-11-15'"), aliases, stop_times).agg(F.max("dt")).first()[0]
+    cut = M.observations_after(tu, aliases, hwm)
+    full = P.stop_observations(ST.stage_trip_updates(tu, aliases)).where(F.col("dt") > F.lit(hwm))
+    assert _rows(cut) == _rows(full)
+    assert _rows(M.observations_after(tu, aliases, None)) == _rows(
+        P.stop_observations(ST.stage_trip_updates(tu, aliases)).where("dt is not null"))
+
+
+def test_drift_lists_exactly_the_differing_keys(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    tu, aliases, stop_times = _inputs(spark, root)
+    path = f"{scratch}/mart"
+    M.refresh_mart(spark, tu.where("dt <= '2025-11-15'"), aliases, stop_times, path)
+    incremental = M.refresh_mart(spark, tu, aliases, stop_times, path).mart
+    full = P.otp_mart(tu, aliases, stop_times)
+    i = {(r.dt, r.route_id): (r.total_observations, r.on_time_count) for r in incremental.collect()}
+    f = {(r.dt, r.route_id): (r.total_observations, r.on_time_count) for r in full.collect()}
+    expected = {k for k in set(i) | set(f) if i.get(k) != f.get(k)}
+    drift = {(r.dt, r.route_id): r for r in M.mart_drift(incremental, full).collect()}
+    assert set(drift) == expected
+    for k, r in drift.items():
+        assert (r.incremental_observations, r.incremental_on_time) == (i.get(k) or (None, None))
+        assert (r.full_observations, r.full_on_time) == (f.get(k) or (None, None))
