@@ -73,6 +73,7 @@ def test_stop_times_reader_rejects_reordered_header(spark, scratch):
 
 
 def test_timetable_reader_by_header_and_missing_file(spark, scratch):
+    # Made-up routes file with a quoted comma, an accent and padding spaces.
     path = _write(f"{scratch}/routes.txt", "route_id,route_short_name,route_long_name,route_type\n"
                                            "2,02,\"  Città, Alta \",3\n")
     row = read_schedule_table(spark, path, "routes").first()
@@ -81,12 +82,14 @@ def test_timetable_reader_by_header_and_missing_file(spark, scratch):
 
 
 def test_alias_reader_keeps_spaces_and_repeats(spark, scratch):
+    # Made-up alias seed with a repeated line and a trailing space.
     path = _write(f"{scratch}/aliases.csv", "route_id_rt,route_id_static\nCLX,LX\nCLX,LX\nN01 ,N1\n")
     assert [tuple(r) for r in read_route_aliases(spark, path).collect()] == [("CLX", "LX"), ("CLX", "LX"),
                                                                            ("N01 ", "N1")]
 
 
 def test_archive_load_skips_absent_members_and_fails_without_archive(spark, scratch):
+    # Made-up timetable archive holding two of its members.
     archive = f"{scratch}/gtfs_static_2025.zip"
     with zipfile.ZipFile(archive, "w") as z:
         z.writestr("routes.txt", "route_id,route_short_name,route_long_name,route_type\n1,01,,3\n")
