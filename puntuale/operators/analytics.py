@@ -132,7 +132,7 @@ def unmatched_observations(observations: DataFrame, staged_stop_times: DataFrame
             .agg(F.count(F.lit(1)).alias("observations")))
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
 _OTP_SQL = ("CAST(count(*) AS BIGINT) AS total_observations, CAST(count(*) FILTER (WHERE is_on_time) AS BIGINT) AS on_time_count, "
             "round(CAST(count(*) FILTER (WHERE is_on_time) AS DOUBLE) / count(*) * 100 * 100) / 100 AS otp_pct")
 STOP_DAILY_OTP_SQL = f"WITH {LATEST_STOP_REPORTS_CTE} SELECT dt, stop_id, {_OTP_SQL} FROM match_schedule GROUP BY ALL"

@@ -98,7 +98,7 @@ def approx_distinct_vehicles_per_day(vehicle_positions: DataFrame, rsd: float =
                  F.approx_count_distinct("vehicle_id", rsd).alias("vehicles_estimate")))
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
 _DAY = "(DATE '1970-01-01' + CAST(floor(feed_timestamp / 86400) AS INTEGER))"
 FEED_COVERAGE_BY_HOUR_SQL = f"""
 SELECT {_DAY} AS day, CAST(floor((feed_timestamp % 86400) / 3600) AS INTEGER) AS hour,

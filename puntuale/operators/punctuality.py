@@ -104,7 +104,7 @@ def otp_mart(trip_updates: DataFrame, aliases: DataFrame, stop_times: DataFrame)
         F.col("on_time_count").cast("bigint"), "otp_pct")
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
 _ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in REPORT_ORDER)
 LATEST_STOP_REPORTS_CTE = STAGE_TRIP_UPDATES_CTE + f""",
 latest_stop_reports AS (

@@ -169,7 +169,7 @@ def assert_no_errors(report: DataFrame) -> None:
         raise QualityError(f"error-level checks failed: {rules}")
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
 CHECK_NOT_NULL_SQL = f"""WITH {STAGE_TRIP_UPDATES_CTE}
 SELECT 'entity_id' AS column_name, CAST(count(*) FILTER (WHERE entity_id IS NULL) AS BIGINT) AS violations FROM stage_trip_updates
 UNION ALL SELECT 'trip_id', CAST(count(*) FILTER (WHERE trip_id IS NULL) AS BIGINT) FROM stage_trip_updates

@@ -132,7 +132,7 @@ def report_by_day(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("dt").asc_nulls_first())
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
 ROUTE_REPORT_CTE = LATEST_STOP_REPORTS_CTE + """,
 route_labels AS (
     SELECT route_id,

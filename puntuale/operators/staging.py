@@ -72,7 +72,7 @@ def route_mapping_counts(df: DataFrame, aliases: DataFrame, source: str) -> Data
             .select(F.lit(source).alias("source"), "raw_route_id", "route_id", "rows"))
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
 STAGE_TRIP_UPDATES_CTE = """
 stage_trip_updates AS (
     SELECT tu.entity_id, tu.trip_id, coalesce(a.route_id_static, tu.route_id) AS route_id,

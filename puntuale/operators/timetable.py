@@ -82,7 +82,7 @@ def route_stop_overlap(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
             .select("route_a", "route_b", "shared_stops", (F.col("shared_stops") / union).alias("jaccard")))
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests.
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
 FEED_SPAN = ("2025-10-01", "2025-12-31")
 DUPLICATE_TIMETABLE_KEYS_SQL = """
 SELECT trip_id, stop_id, stop_sequence, CAST(count(*) AS BIGINT) AS copies

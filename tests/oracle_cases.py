@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) compared by the tests, all taken from the library."""
+"""Pairs of (job, equivalent DuckDB SQL) compared by the tests, all taken from the library."""
 
 from __future__ import annotations
 

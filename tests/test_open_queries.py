@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against exact or plain-Python versions."""
+"""Queries without equivalent SQL, checked against exact or plain-Python versions."""
 
 from __future__ import annotations
 
