@@ -139,3 +139,45 @@ def test_gated_build_skips_and_keeps_stored_mart(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/checks").where("model = 'stg_trip_updates'").count() == 6
     assert built_all or status["mart_otp_summary"] == "skipped"
     assert list_children(spark, path)
+
+
+def test_audit_rows_equal_flattened_rows_per_archive(spark, data_dir):
+    from puntuale.operators import flatten as FL
+    from puntuale.sources import feed as FD
+    root = os.path.join(data_dir, "odd")
+    parsed = FD.parse_members(FD.distinct_members(read_table(spark, root, "feed_files")))
+    flat = collections.Counter(r.archive for r in FL.flatten_trip_updates(
+        parsed.where("archive like 'trip_updates_%'"), "archive").select("archive").collect())
+    flat.update(r.archive for r in FL.flatten_vehicle_positions(
+        parsed.where("archive like 'vehicle_position_%'"), "archive").select("archive").collect())
+    audit = {r.archive: r.rows for r in jobs.load_audit(spark, root).collect()}
+    assert audit == {a: flat.get(a, 0) for a in audit}
+
+
+def test_arrivals_from_positions_match_python(spark):
+    from puntuale.schemas import STOP_TIMES, VEHICLE_POSITIONS
+
+    def epoch(h, m, s=0, day=1):
+        return int(dt.datetime(2025, 10, day, h, m, s, tzinfo=dt.UTC).timestamp())
+    # Made-up positions: trip T1 stands at S1 twice (earliest counts), passes S2 without stopping,
+    # stands at S3 (already covered by a trip update), and trip T2 stands at S1 after midnight UTC.
+    positions = [
+        (epoch(6, 0), "v1", "T1", "CLX", "20251001", "V1", "Bus 1", 41.0, 16.8, 0.0, 1, "S1", "STOPPED_AT", epoch(5, 59), "0"),
+        (epoch(6, 1), "v1", "T1", "CLX", "20251001", "V1", "Bus 1", 41.0, 16.8, 0.0, 1, "S1", "1", 0, "0"),
+        (epoch(6, 5), "v1", "T1", "CLX", "20251001", "V1", "Bus 1", 41.0, 16.8, 9.0, 2, "S2", "IN_TRANSIT_TO", epoch(6, 5), "0"),
+        (epoch(6, 9), "v1", "T1", "CLX", "20251001", "V1", "Bus 1", 41.0, 16.8, 0.0, 3, "S3", "STOPPED_AT", epoch(6, 9), "0"),
+        (epoch(0, 20, day=2), "v2", "T2", "9", "20251001", "V2", "Bus 2", 41.0, 16.8, 0.0, 1, "S1", "STOPPED_AT", None, "0"),
+    ]
+    vp = spark.createDataFrame([(*p, dt.date(2025, 10, 1), 6) for p in positions], VEHICLE_POSITIONS)
+    stop_times = spark.createDataFrame(
+        [("T1", "08:00:00", "08:00:00", "S1", 1, None, None, None, None, None),
+         ("T1", "08:09:00", "08:09:00", "S3", 3, None, None, None, None, None),
+         ("T2", "26:15:00", "26:15:00", "S1", 1, None, None, None, None, None)], STOP_TIMES)
+    aliases = spark.createDataFrame([("CLX", "LX")], "route_id_rt string, route_id_static string")
+    observed = spark.createDataFrame([("T1", "S3", 3, dt.date(2025, 10, 1))],
+                                     "trip_id string, stop_id string, stop_sequence bigint, dt date")
+    got = {(r.trip_id, r.stop_id): r for r in SD.arrivals_from_positions(vp, aliases, stop_times, observed).collect()}
+    assert set(got) == {("T1", "S1"), ("T2", "S1")}
+    # 1 October is summer time (UTC+2): 08:00 local is 06:00 UTC, and 26:15 is 00:15 UTC on 2 October.
+    assert got[("T1", "S1")].delay_minutes == -1.0 and got[("T1", "S1")].route_id == "LX"
+    assert got[("T2", "S1")].delay_minutes == 5.0 and got[("T2", "S1")].service_date == dt.date(2025, 10, 1)
