@@ -203,3 +203,49 @@ SELECT l.dt, l.route_id, CAST(count(*) AS BIGINT) AS lost_visits
 FROM latest_stop_reports l JOIN had_delay h
   ON l.trip_id = h.trip_id AND l.stop_id = h.stop_id AND l.stop_sequence = h.stop_sequence AND l.dt = h.dt
 WHERE l.arrival_delay IS NULL GROUP BY ALL"""
+
+
+def headway_regularity(observations: DataFrame) -> DataFrame:
+    """Gaps between consecutive actual arrivals of a route at a stop on one UTC day.
+
+    Per (dt, route_id, stop_id) with at least two arrivals: arrivals,
+    headways, their mean and population standard deviation in seconds, and
+    the coefficient of variation (0 = perfectly even service). The window
+    partitions by day, route and stop, so a group holds one day's trips of a
+    route at one stop. Statistics come from exact integer sums of the gaps.
+    """
+    rows = observations.where(F.col("arrived_at").isNotNull() & F.col("route_id").isNotNull()
+                              & F.col("stop_id").isNotNull() & F.col("dt").isNotNull())
+    w = Window.partitionBy("dt", "route_id", "stop_id").orderBy("arrived_at", "trip_id", "stop_sequence")
+    secs = F.unix_seconds("arrived_at")
+    gaps = rows.select("dt", "route_id", "stop_id", (secs - F.lag(secs).over(w)).alias("_gap"))
+    stats = gaps.groupBy("dt", "route_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count("_gap").alias("headways"),
+        F.sum("_gap").alias("_s1"), F.sum(F.col("_gap") * F.col("_gap")).alias("_s2"))
+    m = F.col("headways").cast("double")
+    mean = F.col("_s1").cast("double") / m
+    std = F.sqrt((F.col("headways") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")) / m
+    return (stats.where(F.col("headways") > 0)
+            .select("dt", "route_id", "stop_id", "arrivals", "headways", mean.alias("mean_headway_sec"),
+                    std.alias("stddev_headway_sec"),
+                    F.when(F.col("_s1") > 0, std / mean).alias("headway_cv")))
+
+
+HEADWAY_REGULARITY_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
+gaps AS (
+    SELECT dt, route_id, stop_id,
+           epoch(arrived_at)::BIGINT - lag(epoch(arrived_at)::BIGINT)
+               OVER (PARTITION BY dt, route_id, stop_id ORDER BY arrived_at, trip_id, stop_sequence) AS gap
+    FROM stop_observations
+    WHERE arrived_at IS NOT NULL AND route_id IS NOT NULL AND stop_id IS NOT NULL AND dt IS NOT NULL
+),
+stats AS (
+    SELECT dt, route_id, stop_id, CAST(count(*) AS BIGINT) AS arrivals, CAST(count(gap) AS BIGINT) AS headways,
+           CAST(sum(gap) AS BIGINT) AS s1, CAST(sum(gap * gap) AS BIGINT) AS s2
+    FROM gaps GROUP BY dt, route_id, stop_id
+)
+SELECT dt, route_id, stop_id, arrivals, headways, CAST(s1 AS DOUBLE) / headways AS mean_headway_sec,
+       sqrt(CAST(headways * s2 - s1 * s1 AS DOUBLE)) / headways AS stddev_headway_sec,
+       CASE WHEN s1 > 0 THEN (sqrt(CAST(headways * s2 - s1 * s1 AS DOUBLE)) / headways)
+                             / (CAST(s1 AS DOUBLE) / headways) END AS headway_cv
+FROM stats WHERE headways > 0"""

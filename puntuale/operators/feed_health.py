@@ -55,6 +55,10 @@ def vehicle_position_quality_daily(staged_positions: DataFrame) -> DataFrame:
                  F.count_if(outside_range("speed", *SPEED_RANGE)).alias("bad_speed")))
 
 
+# Speeds are summed as exact decimals so the mean does not depend on the order rows are added in.
+EXACT_SPEED = "decimal(38,10)"
+
+
 def vehicle_speed_by_route(staged_positions: DataFrame) -> DataFrame:
     """Per route: positions, plausible speeds, their mean and maximum, and the share of stopped vehicles."""
     speed = F.col("speed")
@@ -62,11 +66,13 @@ def vehicle_speed_by_route(staged_positions: DataFrame) -> DataFrame:
     counts = staged_positions.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count_if(valid).alias("valid_speeds"),
-        F.avg(F.when(valid, speed)).alias("mean_speed"),
+        F.sum(F.when(valid, speed).cast(EXACT_SPEED)).alias("_speed_sum"),
         F.max(F.when(valid, speed)).alias("max_speed"),
         F.count_if(speed == 0).alias("_stopped"))
     share = F.when(F.col("valid_speeds") > 0, F.col("_stopped") / F.col("valid_speeds"))
-    return counts.withColumn("stopped_share", share).drop("_stopped")
+    mean = F.when(F.col("valid_speeds") > 0, F.col("_speed_sum").cast("double") / F.col("valid_speeds"))
+    return counts.select("route_id", "positions", "valid_speeds", mean.alias("mean_speed"), "max_speed",
+                         share.alias("stopped_share"))
 
 
 def vehicle_trip_conflicts(vehicle_positions: DataFrame) -> DataFrame:
@@ -134,7 +140,8 @@ FROM stage_vehicle_positions WHERE feed_at IS NOT NULL GROUP BY ALL"""
 VEHICLE_SPEED_BY_ROUTE_SQL = f"""WITH {STAGE_VEHICLE_POSITIONS_CTE}
 SELECT route_id, CAST(count(*) AS BIGINT) AS positions,
        CAST(count(*) FILTER (WHERE speed BETWEEN 0 AND 120) AS BIGINT) AS valid_speeds,
-       avg(CASE WHEN speed BETWEEN 0 AND 120 THEN speed END) AS mean_speed,
+       CAST(sum(CASE WHEN speed BETWEEN 0 AND 120 THEN CAST(speed AS DECIMAL(38,10)) END) AS DOUBLE)
+           / count(*) FILTER (WHERE speed BETWEEN 0 AND 120) AS mean_speed,
        max(CASE WHEN speed BETWEEN 0 AND 120 THEN speed END) AS max_speed,
        CASE WHEN count(*) FILTER (WHERE speed BETWEEN 0 AND 120) > 0
             THEN count(*) FILTER (WHERE speed = 0) / count(*) FILTER (WHERE speed BETWEEN 0 AND 120) END AS stopped_share
