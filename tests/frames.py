@@ -38,4 +38,4 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame) -> None:
     cols = list(expected.columns)
     g = got.sort_values(cols, na_position="first").reset_index(drop=True)
     e = expected.sort_values(cols, na_position="first").reset_index(drop=True)
-    pd.testing.assert_frame_equal(g, e, check_dtype=False)
+    pd.testing.assert_frame_equal(g, e, check_dtype=False, check_exact=True)
