@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from puntuale.session import checkpoint_root
+
 
 def consecutive_stop_links(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (every stop id) and undirected links between stops at consecutive sequences of a trip.
@@ -72,6 +74,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per node: ``component``, the smallest node of its component, and ``component_size``."""
+    checkpoint_root(edges.sparkSession)
     current = edges.checkpoint(eager=True)
     for _ in range(max_rounds):
         if _is_star_forest(current):

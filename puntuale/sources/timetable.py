@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from puntuale.plans.storage import path_exists
 from puntuale.schemas import ROUTE_ALIASES, STOP_TIMES
+from puntuale.session import checkpoint_root
 
 # Numeric columns of the GTFS tables; every other column is text.
 NUMERIC_COLUMNS: dict[str, dict[str, str]] = {
@@ -127,6 +128,7 @@ def read_schedule_archive(spark: SparkSession, path: str, tables: tuple[str, ...
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
+    checkpoint_root(spark)
     records = (spark.read.format("binaryFile").load(path).select("content")
                .mapInPandas(_record_expander(tables), _RECORDS)).checkpoint(eager=True)
     headers = {r.table_name: r.fields for r in records.where(F.col("line") == 0).select("table_name", "fields")
