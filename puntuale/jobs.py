@@ -519,3 +519,7 @@ def null_delay_losses(spark: SparkSession, root: str) -> DataFrame:
 
 def headway_regularity(spark: SparkSession, root: str) -> DataFrame:
     return A.headway_regularity(P.stop_observations(_staged_trip_updates(spark, root)))
+
+
+def route_delay_growth(spark: SparkSession, root: str) -> DataFrame:
+    return A.route_delay_growth(_weighted(spark, root))

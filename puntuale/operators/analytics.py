@@ -249,3 +249,35 @@ SELECT dt, route_id, stop_id, arrivals, headways, CAST(s1 AS DOUBLE) / headways
        CASE WHEN s1 > 0 THEN (sqrt(CAST(headways * s2 - s1 * s1 AS DOUBLE)) / headways)
                              / (CAST(s1 AS DOUBLE) / headways) END AS headway_cv
 FROM stats WHERE headways > 0"""
+
+
+def route_delay_growth(weighted: DataFrame) -> DataFrame:
+    """Mean arrival delay per route and stop sequence over matched observations in the accepted range,
+    and its growth from the route's previous sequence with data.
+
+    The mean is an exact integer sum over a count, so it does not depend on
+    row order. The growth window runs over the aggregated rows (sequences of
+    one route), not over observations.
+    """
+    in_range = F.col("arrival_delay").between(INVALID_BELOW, INVALID_ABOVE)
+    per_sequence = (weighted.where(in_range & F.col("route_id").isNotNull())
+                    .groupBy("route_id", "stop_sequence")
+                    .agg(F.sum("copies").alias("observations"),
+                         F.sum(F.col("arrival_delay") * F.col("copies")).alias("_delay_sum"))
+                    .withColumn("mean_delay", F.col("_delay_sum").cast("double") / F.col("observations")))
+    w = Window.partitionBy("route_id").orderBy("stop_sequence")
+    return per_sequence.select(
+        "route_id", "stop_sequence", F.col("observations").cast("bigint"), "mean_delay",
+        (F.col("mean_delay") - F.lag("mean_delay").over(w)).alias("delay_growth"))
+
+
+ROUTE_DELAY_GROWTH_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
+per_sequence AS (
+    SELECT route_id, stop_sequence, CAST(count(*) AS BIGINT) AS observations,
+           CAST(sum(arrival_delay) AS DOUBLE) / count(*) AS mean_delay
+    FROM match_schedule WHERE arrival_delay BETWEEN -60 AND 120 AND route_id IS NOT NULL
+    GROUP BY route_id, stop_sequence
+)
+SELECT route_id, stop_sequence, observations, mean_delay,
+       mean_delay - lag(mean_delay) OVER (PARTITION BY route_id ORDER BY stop_sequence) AS delay_growth
+FROM per_sequence"""

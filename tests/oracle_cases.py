@@ -44,6 +44,7 @@ CASES = {
     "rolling_7day_route_otp": (jobs.rolling_7day_route_otp, analytics.ROLLING_7DAY_ROUTE_OTP_SQL),
     "delay_distribution_by_route": (jobs.delay_distribution_by_route, analytics.DELAY_DISTRIBUTION_BY_ROUTE_SQL),
     "headway_regularity": (jobs.headway_regularity, analytics.HEADWAY_REGULARITY_SQL),
+    "route_delay_growth": (jobs.route_delay_growth, analytics.ROUTE_DELAY_GROWTH_SQL),
     "null_delay_losses": (jobs.null_delay_losses, analytics.NULL_DELAY_LOSSES_SQL),
     "unmatched_observations": (jobs.unmatched_observations, analytics.UNMATCHED_OBSERVATIONS_SQL),
     "feed_coverage_by_hour": (jobs.feed_coverage_by_hour, feed_health.FEED_COVERAGE_BY_HOUR_SQL),
