@@ -523,3 +523,7 @@ def headway_regularity(spark: SparkSession, root: str) -> DataFrame:
 
 def route_delay_growth(spark: SparkSession, root: str) -> DataFrame:
     return A.route_delay_growth(_weighted(spark, root))
+
+
+def stop_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    return SD.stop_dwell_times(read_table(spark, root, "vehicle_positions"), read_table(spark, root, "route_aliases"))

@@ -98,3 +98,53 @@ def arrivals_from_positions(vehicle_positions: DataFrame, aliases: DataFrame, st
         "trip_id", "route_id", "stop_id", "stop_sequence", "service_date", "scheduled_arrival",
         epoch_to_timestamp("_arrival").alias("observed_arrival_at"),
         ((F.col("_arrival") - F.col("_scheduled_epoch")) / F.lit(60.0)).alias("delay_minutes"))
+
+
+def stop_dwell_times(vehicle_positions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Time vehicles stand at stops, per route and local (Europe/Rome) hour of arrival.
+
+    A dwell is one (vehicle, trip, service date, sequence, stop) visit with
+    reports of the vehicle standing at the stop; it lasts from the first to the
+    last such report (a lower bound, given the polling interval). Per route and
+    hour: dwells, their mean in seconds (exact integer sums) and the longest.
+    The first step is a partial aggregation per visit, so a busy vehicle or
+    route does not load one task.
+    """
+    vp = normalize_route_ids(vehicle_positions, aliases)
+    stamp = F.when(F.col("vehicle_timestamp") > 0, F.col("vehicle_timestamp")).otherwise(F.col("feed_timestamp"))
+    stopped = vp.where(F.col("current_status").isin(*STOPPED_AT) & F.col("vehicle_id").isNotNull()
+                       & F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
+                       & F.col("current_stop_sequence").isNotNull() & stamp.isNotNull()
+                       & F.col("route_id").isNotNull())
+    visits = (stopped.groupBy("vehicle_id", "trip_id", "start_date", "current_stop_sequence", "stop_id")
+              .agg(F.min(stamp).alias("_first"), F.max(stamp).alias("_last"), F.min("route_id").alias("route_id")))
+    dwell = F.col("_last") - F.col("_first")
+    hour = F.hour(local_wall_clock(F.col("_first"))).alias("hour")
+    return (visits.select("route_id", hour, dwell.alias("_dwell")).groupBy("route_id", "hour")
+            .agg(F.count(F.lit(1)).alias("dwells"), F.sum("_dwell").alias("_total"),
+                 F.max("_dwell").alias("max_dwell_sec"))
+            .select("route_id", "hour", "dwells", (F.col("_total").cast("double") / F.col("dwells")).alias(
+                "mean_dwell_sec"), "max_dwell_sec"))
+
+
+# Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
+STOP_DWELL_TIMES_SQL = """
+WITH vp AS (
+    SELECT v.*, coalesce(a.route_id_static, v.route_id) AS route_key,
+           CASE WHEN v.vehicle_timestamp > 0 THEN v.vehicle_timestamp ELSE v.feed_timestamp END AS stamp
+    FROM vehicle_positions v LEFT JOIN route_aliases a ON v.route_id = a.route_id_rt
+),
+visits AS (
+    SELECT vehicle_id, trip_id, start_date, current_stop_sequence, stop_id,
+           min(stamp) AS first_at, max(stamp) AS last_at, min(route_key) AS route_id
+    FROM vp
+    WHERE current_status IN ('STOPPED_AT', '1') AND vehicle_id IS NOT NULL AND trip_id IS NOT NULL
+      AND stop_id IS NOT NULL AND current_stop_sequence IS NOT NULL AND stamp IS NOT NULL AND route_key IS NOT NULL
+    GROUP BY ALL
+)
+SELECT route_id,
+       CAST(hour(timezone('Europe/Rome', timezone('UTC', make_timestamp(first_at * 1000000)))) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS dwells,
+       CAST(sum(last_at - first_at) AS DOUBLE) / count(*) AS mean_dwell_sec,
+       max(last_at - first_at) AS max_dwell_sec
+FROM visits GROUP BY ALL"""

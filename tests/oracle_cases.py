@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from puntuale import jobs
-from puntuale.operators import analytics, feed_health, punctuality, quality, reports, staging, timetable
+from puntuale.operators import (analytics, feed_health, punctuality, quality, reports, service_day, staging,
+                                timetable)
 
 CASES = {
     "stage_trip_updates": (jobs.stage_trip_updates, staging.STAGE_TRIP_UPDATES_SQL),
@@ -45,6 +46,7 @@ CASES = {
     "delay_distribution_by_route": (jobs.delay_distribution_by_route, analytics.DELAY_DISTRIBUTION_BY_ROUTE_SQL),
     "headway_regularity": (jobs.headway_regularity, analytics.HEADWAY_REGULARITY_SQL),
     "route_delay_growth": (jobs.route_delay_growth, analytics.ROUTE_DELAY_GROWTH_SQL),
+    "stop_dwell_times": (jobs.stop_dwell_times, service_day.STOP_DWELL_TIMES_SQL),
     "null_delay_losses": (jobs.null_delay_losses, analytics.NULL_DELAY_LOSSES_SQL),
     "unmatched_observations": (jobs.unmatched_observations, analytics.UNMATCHED_OBSERVATIONS_SQL),
     "feed_coverage_by_hour": (jobs.feed_coverage_by_hour, feed_health.FEED_COVERAGE_BY_HOUR_SQL),
