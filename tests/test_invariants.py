@@ -63,3 +63,30 @@ def test_epoch_filter_reaches_scan(spark, data_dir):
     rows, _ = M.after_high_water_mark(
         spark.read.parquet(os.path.join(data_dir, "sf0.001", "trip_updates.parquet")), dt.date(2025, 11, 15))
     assert "PushedFilters: [IsNotNull(feed_timestamp), GreaterThanOrEqual(feed_timestamp" in _plan(rows)
+
+
+def test_replaying_a_snapshot_changes_no_mart_row(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from puntuale.operators import punctuality as P
+    from puntuale.sources.tables import read_table
+    root = os.path.join(data_dir, "sf0.001")
+    tu, aliases, stop_times = (read_table(spark, root, n) for n in ("trip_updates", "route_aliases", "stop_times"))
+    snapshot = tu.where(F.col("feed_timestamp").isNotNull()).agg(F.min("feed_timestamp")).first()[0]
+    replayed = tu.unionByName(tu.where(F.col("feed_timestamp") == snapshot))
+    assert _rows(P.otp_mart(replayed, aliases, stop_times)) == _rows(P.otp_mart(tu, aliases, stop_times))
+
+
+def test_incremental_runs_over_whole_days_equal_a_full_build(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from puntuale.functions import utc_day_of_epoch
+    from puntuale.operators import punctuality as P
+    from puntuale.sources.tables import read_table
+    root = os.path.join(data_dir, "sf0.001")
+    tu, aliases, stop_times = (read_table(spark, root, n) for n in ("trip_updates", "route_aliases", "stop_times"))
+    on_time_rows = tu.where(utc_day_of_epoch(F.col("feed_timestamp")) == F.col("dt"))
+    path = f"{scratch}/mart"
+    for last in ("2025-10-20", "2025-11-15", "2025-12-31"):
+        M.refresh_mart(spark, on_time_rows.where(F.col("dt") <= F.lit(last).cast("date")), aliases, stop_times, path)
+    assert _rows(M.read_mart(spark, path)) == _rows(P.otp_mart(on_time_rows, aliases, stop_times))
