@@ -131,8 +131,15 @@ def route_report(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root)
 
 
+def _report_for_range(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """The route report computed only from raw rows of the days in ``[start, end]``."""
+    trip_updates = M.rows_for_days(read_table(spark, root, "trip_updates"), start, end)
+    mart = P.otp_mart(trip_updates, read_table(spark, root, "route_aliases"), read_table(spark, root, "stop_times"))
+    return R.route_report(mart, read_table(spark, root, "routes"))
+
+
 def filter_report_dates(spark: SparkSession, root: str) -> DataFrame:
-    return R.filter_report_dates(_report(spark, root), REPORT_START, REPORT_END)
+    return R.filter_report_dates(_report_for_range(spark, root, REPORT_START, REPORT_END), REPORT_START, REPORT_END)
 
 
 def otp_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -483,7 +490,8 @@ def stop_network_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_for_range(spark: SparkSession, root: str) -> DataFrame:
-    return R.dashboard(_report(spark, root), REPORT_START, REPORT_END, "All", MIN_OBSERVATIONS, WORST_K)
+    return R.dashboard(_report_for_range(spark, root, REPORT_START, REPORT_END), REPORT_START, REPORT_END, "All",
+                       MIN_OBSERVATIONS, WORST_K)
 
 
 # Learned models and time-of-service analyses ---------------------------------------------------

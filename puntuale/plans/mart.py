@@ -70,6 +70,19 @@ def after_high_water_mark(trip_updates: DataFrame, hwm: _dt.date | None) -> tupl
     return trip_updates.where(F.col("feed_timestamp") >= lo), F.col("dt") > F.lit(hwm)
 
 
+def rows_for_days(trip_updates: DataFrame, start: _dt.date | str, end: _dt.date | str) -> DataFrame:
+    """Raw rows whose feed time falls on a UTC day in ``[start, end]``.
+
+    The day is part of the dedup key, so marts and reports for those days are
+    the same when computed from these rows only; the epoch filter reaches
+    the Parquet scan.
+    """
+    first = _dt.date.fromisoformat(start) if isinstance(start, str) else start
+    last = _dt.date.fromisoformat(end) if isinstance(end, str) else end
+    ts = F.col("feed_timestamp")
+    return trip_updates.where((ts >= day_start_epoch(first)) & (ts < day_start_epoch(last + _dt.timedelta(days=1))))
+
+
 def mart_checks(mart: DataFrame) -> DataFrame:
     """The mart's own checks: day and route not NULL, (day, route) unique."""
     return Q.evaluate_rules({"mart_otp_summary": mart}, MART_RULES)

@@ -90,3 +90,8 @@ def test_incremental_runs_over_whole_days_equal_a_full_build(spark, data_dir, sc
     for last in ("2025-10-20", "2025-11-15", "2025-12-31"):
         M.refresh_mart(spark, on_time_rows.where(F.col("dt") <= F.lit(last).cast("date")), aliases, stop_times, path)
     assert _rows(M.read_mart(spark, path)) == _rows(P.otp_mart(on_time_rows, aliases, stop_times))
+
+
+def test_report_date_range_reaches_scan(spark, data_dir):
+    plan = _plan(jobs.filter_report_dates(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThanOrEqual(feed_timestamp,1761955200), LessThan(feed_timestam" in plan
