@@ -95,3 +95,15 @@ def test_incremental_runs_over_whole_days_equal_a_full_build(spark, data_dir, sc
 def test_report_date_range_reaches_scan(spark, data_dir):
     plan = _plan(jobs.filter_report_dates(spark, os.path.join(data_dir, "sf0.001")))
     assert "GreaterThanOrEqual(feed_timestamp,1761955200), LessThan(feed_timestam" in plan
+
+
+def test_mart_plan_broadcasts_lookups_and_shuffles_once_by_visit(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.daily_route_otp(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("trip_id" in s and "stop_id" in s and "stop_sequence" in s for s in shuffles)
+    assert "SortMergeJoin" not in plan
