@@ -535,3 +535,7 @@ def route_delay_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     return SD.stop_dwell_times(read_table(spark, root, "vehicle_positions"), read_table(spark, root, "route_aliases"))
+
+
+def route_delay_growth_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return A.route_delay_growth(_weighted(spark, root), by_hour=True)

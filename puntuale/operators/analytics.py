@@ -251,23 +251,29 @@ SELECT dt, route_id, stop_id, arrivals, headways, CAST(s1 AS DOUBLE) / headways
 FROM stats WHERE headways > 0"""
 
 
-def route_delay_growth(weighted: DataFrame) -> DataFrame:
+def route_delay_growth(weighted: DataFrame, by_hour: bool = False) -> DataFrame:
     """Mean arrival delay per route and stop sequence over matched observations in the accepted range,
     and its growth from the route's previous sequence with data.
 
-    The mean is an exact integer sum over a count, so it does not depend on
-    row order. The growth window runs over the aggregated rows (sequences of
-    one route), not over observations.
+    With ``by_hour`` the rows are also split by the Europe/Rome hour of the
+    report, and growth is taken within each route and hour. The mean is an
+    exact integer sum over a count, so it does not depend on row order. The
+    growth window runs over the aggregated rows, not over observations.
     """
     in_range = F.col("arrival_delay").between(INVALID_BELOW, INVALID_ABOVE)
-    per_sequence = (weighted.where(in_range & F.col("route_id").isNotNull())
-                    .groupBy("route_id", "stop_sequence")
+    rows = weighted.where(in_range & F.col("route_id").isNotNull())
+    keys = ["route_id"]
+    if by_hour:
+        rows = rows.where(F.col("feed_at").isNotNull()).withColumn(
+            "hour", F.hour(local_wall_clock(F.unix_seconds("feed_at"))))
+        keys.append("hour")
+    per_sequence = (rows.groupBy(*keys, "stop_sequence")
                     .agg(F.sum("copies").alias("observations"),
                          F.sum(F.col("arrival_delay") * F.col("copies")).alias("_delay_sum"))
                     .withColumn("mean_delay", F.col("_delay_sum").cast("double") / F.col("observations")))
-    w = Window.partitionBy("route_id").orderBy("stop_sequence")
+    w = Window.partitionBy(*keys).orderBy("stop_sequence")
     return per_sequence.select(
-        "route_id", "stop_sequence", F.col("observations").cast("bigint"), "mean_delay",
+        *keys, "stop_sequence", F.col("observations").cast("bigint"), "mean_delay",
         (F.col("mean_delay") - F.lag("mean_delay").over(w)).alias("delay_growth"))
 
 
@@ -281,3 +287,20 @@ per_sequence AS (
 SELECT route_id, stop_sequence, observations, mean_delay,
        mean_delay - lag(mean_delay) OVER (PARTITION BY route_id ORDER BY stop_sequence) AS delay_growth
 FROM per_sequence"""
+
+ROUTE_DELAY_GROWTH_BY_HOUR_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
+hourly AS (
+    SELECT o.route_id, CAST(hour(timezone('Europe/Rome', timezone('UTC', o.feed_at))) AS INTEGER) AS hour,
+           o.stop_sequence, o.arrival_delay
+    FROM stop_observations o JOIN stop_times st
+      ON o.trip_id = st.trip_id AND o.stop_id = st.stop_id AND o.stop_sequence = st.stop_sequence
+    WHERE o.feed_at IS NOT NULL AND o.route_id IS NOT NULL AND o.arrival_delay BETWEEN -60 AND 120
+),
+per_sequence AS (
+    SELECT route_id, hour, stop_sequence, CAST(count(*) AS BIGINT) AS observations,
+           CAST(sum(arrival_delay) AS DOUBLE) / count(*) AS mean_delay
+    FROM hourly GROUP BY route_id, hour, stop_sequence
+)
+SELECT route_id, hour, stop_sequence, observations, mean_delay,
+       mean_delay - lag(mean_delay) OVER (PARTITION BY route_id, hour ORDER BY stop_sequence) AS delay_growth
+FROM per_sequence"""
