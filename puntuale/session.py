@@ -12,7 +12,12 @@ def build_session(master: str | None = None, app_name: str = "puntuale", **conf:
     """Create or reuse a session with the settings these jobs are written for.
 
     AQE stays on so that join strategies and shuffle partition counts are chosen
-    from runtime sizes; the UI is off because jobs run unattended.
+    from runtime sizes, and skewed sort-merge joins are split; the UI is off
+    because jobs run unattended. On a large cluster also set, through ``conf``:
+    ``spark.sql.shuffle.partitions`` to about the shuffled bytes of the dedup
+    step divided by 128 MB (AQE coalesces from there),
+    ``spark.sql.files.maxPartitionBytes`` so scan tasks stay near 128 to 256 MB,
+    and ``spark.checkpoint.dir`` to shared storage for job output.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
