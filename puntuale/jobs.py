@@ -539,3 +539,9 @@ def stop_dwell_times(spark: SparkSession, root: str) -> DataFrame:
 
 def route_delay_growth_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return A.route_delay_growth(_weighted(spark, root), by_hour=True)
+
+
+def route_otp_by_service_pattern(spark: SparkSession, root: str) -> DataFrame:
+    return TT.route_otp_by_service_pattern(_weighted(spark, root), read_table(spark, root, "trips")).select(
+        "route_id", "service_id", F.col("total_observations").cast("bigint"), F.col("on_time_count").cast("bigint"),
+        "otp_pct")

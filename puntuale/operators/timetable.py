@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puntuale.functions import local_wall_clock
-from puntuale.operators.punctuality import TIMETABLE_KEY
+from puntuale.operators.punctuality import LATEST_STOP_REPORTS_CTE, TIMETABLE_KEY, otp_by
 
 # Calendar exception types: the service runs (added) or is removed on that date.
 SERVICE_ADDED, SERVICE_REMOVED = 1, 2
@@ -119,3 +119,22 @@ WITH rs AS (SELECT DISTINCT t.route_id, st.stop_id FROM stop_times st JOIN trips
 SELECT s.route_a, s.route_b, CAST(s.shared_stops AS BIGINT) AS shared_stops,
        s.shared_stops / (za.n + zb.n - s.shared_stops) AS jaccard
 FROM shared s JOIN sizes za ON s.route_a = za.route_id JOIN sizes zb ON s.route_b = zb.route_id"""
+
+
+def route_otp_by_service_pattern(weighted: DataFrame, trips: DataFrame) -> DataFrame:
+    """OTP per route and timetable service (weekday, Saturday, holiday, ...) of the observed trip.
+
+    Each matched observation takes the service_id of its trip; trip ids are
+    unique in the timetable, so the join adds no rows. Counts are weighted
+    by timetable copies as in the mart; OTP rounds halves away from zero.
+    """
+    services = trips.select("trip_id", "service_id")
+    return otp_by(weighted.join(services, "trip_id"), ["route_id", "service_id"])
+
+
+ROUTE_OTP_BY_SERVICE_PATTERN_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE}
+SELECT m.route_id, t.service_id, CAST(count(*) AS BIGINT) AS total_observations,
+       CAST(count(*) FILTER (WHERE m.is_on_time) AS BIGINT) AS on_time_count,
+       round(CAST(count(*) FILTER (WHERE m.is_on_time) AS DOUBLE) / count(*) * 100 * 100) / 100 AS otp_pct
+FROM match_schedule m JOIN trips t ON m.trip_id = t.trip_id
+GROUP BY m.route_id, t.service_id"""

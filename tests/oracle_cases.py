@@ -48,6 +48,7 @@ CASES = {
     "route_delay_growth": (jobs.route_delay_growth, analytics.ROUTE_DELAY_GROWTH_SQL),
     "stop_dwell_times": (jobs.stop_dwell_times, service_day.STOP_DWELL_TIMES_SQL),
     "route_delay_growth_by_hour": (jobs.route_delay_growth_by_hour, analytics.ROUTE_DELAY_GROWTH_BY_HOUR_SQL),
+    "route_otp_by_service_pattern": (jobs.route_otp_by_service_pattern, timetable.ROUTE_OTP_BY_SERVICE_PATTERN_SQL),
     "null_delay_losses": (jobs.null_delay_losses, analytics.NULL_DELAY_LOSSES_SQL),
     "unmatched_observations": (jobs.unmatched_observations, analytics.UNMATCHED_OBSERVATIONS_SQL),
     "feed_coverage_by_hour": (jobs.feed_coverage_by_hour, feed_health.FEED_COVERAGE_BY_HOUR_SQL),
