@@ -85,10 +85,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     centre = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     labelled = nodes.join(centre, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select(F.col("node").alias("stop_id"), "component", "component_size")
+    return labelled.join(sizes, "component").select("node", "component", "component_size")
 
 
 def stop_network_components(stop_times: DataFrame) -> DataFrame:
     """Each stop of the timetable with its network component and that component's size."""
     nodes, edges = consecutive_stop_links(stop_times)
-    return connected_components(nodes, edges)
+    return connected_components(nodes, edges).withColumnRenamed("node", "stop_id")
