@@ -522,11 +522,11 @@ def arrival_times_from_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_delay_losses(spark: SparkSession, root: str) -> DataFrame:
-    return A.null_delay_losses(_staged_trip_updates(spark, root))
+    return A.null_delay_losses(_staged_trip_updates(spark, root), stage_stop_times(spark, root))
 
 
 def headway_regularity(spark: SparkSession, root: str) -> DataFrame:
-    return A.headway_regularity(P.stop_observations(_staged_trip_updates(spark, root)))
+    return A.headway_regularity(P.latest_stop_reports(_staged_trip_updates(spark, root)), stage_stop_times(spark, root))
 
 
 def route_delay_growth(spark: SparkSession, root: str) -> DataFrame:

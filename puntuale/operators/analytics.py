@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puntuale.functions import local_wall_clock, pct_half_up
-from puntuale.operators.punctuality import (LATEST_STOP_REPORTS_CTE, STOP_VISIT_KEY, TIMETABLE_KEY,
-                                            latest_stop_reports, otp_by, with_feed_day)
+from puntuale.operators.punctuality import (LATEST_STOP_REPORTS_CTE, REPORT_ORDER, STOP_VISIT_KEY,
+                                            TIMETABLE_KEY, otp_by, with_feed_day)
 
 
 def stop_daily_otp(weighted: DataFrame) -> DataFrame:
@@ -186,14 +186,18 @@ WHERE NOT EXISTS (SELECT 1 FROM stop_times st WHERE st.trip_id = o.trip_id AND s
 GROUP BY ALL"""
 
 
-def null_delay_losses(staged: DataFrame) -> DataFrame:
-    """Stop visits missing from the observations because their newest report has no delay
-    although an older report of the same visit and day had one, per UTC day and route."""
-    had_delay = (with_feed_day(staged).where(F.col("arrival_delay").isNotNull())
-                 .select(*STOP_VISIT_KEY).distinct())
-    lost = (latest_stop_reports(staged).where(F.col("arrival_delay").isNull())
-            .join(had_delay, list(STOP_VISIT_KEY), "left_semi"))
-    return lost.groupBy("dt", "route_id").agg(F.count(F.lit(1)).alias("lost_visits"))
+def null_delay_losses(staged: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
+    """Scheduled stop visits missing from the observations because their newest report has no delay
+    although an older report of the same visit and day had one, per UTC day and route.
+
+    One aggregation per visit finds the newest report and whether any had a delay.
+    """
+    newest = F.max(F.struct(*REPORT_ORDER)).alias("_newest")
+    visits = with_feed_day(staged).where(F.col("dt").isNotNull()).groupBy(*STOP_VISIT_KEY).agg(
+        newest, F.max(F.col("arrival_delay").isNotNull()).alias("_had_delay"))
+    lost = (visits.where(F.col("_had_delay") & F.col("_newest.arrival_delay").isNull())
+            .join(staged_stop_times.select(*TIMETABLE_KEY), list(TIMETABLE_KEY), "left_semi"))
+    return lost.groupBy("dt", F.col("_newest.route_id").alias("route_id")).agg(F.count(F.lit(1)).alias("lost_visits"))
 
 
 NULL_DELAY_LOSSES_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
@@ -202,21 +206,27 @@ had_delay AS (SELECT DISTINCT trip_id, stop_id, stop_sequence, CAST(feed_at AS D
 SELECT l.dt, l.route_id, CAST(count(*) AS BIGINT) AS lost_visits
 FROM latest_stop_reports l JOIN had_delay h
   ON l.trip_id = h.trip_id AND l.stop_id = h.stop_id AND l.stop_sequence = h.stop_sequence AND l.dt = h.dt
-WHERE l.arrival_delay IS NULL GROUP BY ALL"""
+WHERE l.arrival_delay IS NULL
+  AND EXISTS (SELECT 1 FROM stop_times st WHERE st.trip_id = l.trip_id AND st.stop_id = l.stop_id
+                                            AND st.stop_sequence = l.stop_sequence)
+GROUP BY ALL"""
 
 
-def headway_regularity(observations: DataFrame) -> DataFrame:
-    """Gaps between consecutive actual arrivals of a route at a stop on one UTC day.
+def headway_regularity(latest_reports: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
+    """Gaps between consecutive arrivals of a route's trips at a stop on one UTC day.
 
-    Per (dt, route_id, stop_id) with at least two arrivals: arrivals,
-    headways, their mean and population standard deviation in seconds, and
-    the coefficient of variation (0 = perfectly even service). The window
-    partitions by day, route and stop, so a group holds one day's trips of a
+    From the newest report of every scheduled visit, with or without a delay;
+    a trip counts once per stop, with its first arrival. Per (dt, route_id,
+    stop_id) with at least two arrivals: arrivals, headways, their mean and
+    population standard deviation in seconds, and the coefficient of variation
+    (0 = perfectly even service). A window group holds one day's trips of a
     route at one stop. Statistics come from exact integer sums of the gaps.
     """
-    rows = observations.where(F.col("arrived_at").isNotNull() & F.col("route_id").isNotNull()
-                              & F.col("stop_id").isNotNull() & F.col("dt").isNotNull())
-    w = Window.partitionBy("dt", "route_id", "stop_id").orderBy("arrived_at", "trip_id", "stop_sequence")
+    visits = (latest_reports.where(F.col("arrived_at").isNotNull() & F.col("route_id").isNotNull()
+                                   & F.col("stop_id").isNotNull() & F.col("dt").isNotNull())
+              .join(staged_stop_times.select(*TIMETABLE_KEY), list(TIMETABLE_KEY), "left_semi"))
+    rows = visits.groupBy("dt", "route_id", "stop_id", "trip_id").agg(F.min("arrived_at").alias("arrived_at"))
+    w = Window.partitionBy("dt", "route_id", "stop_id").orderBy("arrived_at", "trip_id")
     secs = F.unix_seconds("arrived_at")
     gaps = rows.select("dt", "route_id", "stop_id", (secs - F.lag(secs).over(w)).alias("_gap"))
     stats = gaps.groupBy("dt", "route_id", "stop_id").agg(
@@ -232,12 +242,18 @@ def headway_regularity(observations: DataFrame) -> DataFrame:
 
 
 HEADWAY_REGULARITY_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
+arrivals AS (
+    SELECT dt, route_id, stop_id, trip_id, min(arrived_at) AS arrived_at FROM latest_stop_reports l
+    WHERE arrived_at IS NOT NULL AND route_id IS NOT NULL AND stop_id IS NOT NULL AND dt IS NOT NULL
+      AND EXISTS (SELECT 1 FROM stop_times st WHERE st.trip_id = l.trip_id AND st.stop_id = l.stop_id
+                                                AND st.stop_sequence = l.stop_sequence)
+    GROUP BY dt, route_id, stop_id, trip_id
+),
 gaps AS (
     SELECT dt, route_id, stop_id,
            epoch(arrived_at)::BIGINT - lag(epoch(arrived_at)::BIGINT)
-               OVER (PARTITION BY dt, route_id, stop_id ORDER BY arrived_at, trip_id, stop_sequence) AS gap
-    FROM stop_observations
-    WHERE arrived_at IS NOT NULL AND route_id IS NOT NULL AND stop_id IS NOT NULL AND dt IS NOT NULL
+               OVER (PARTITION BY dt, route_id, stop_id ORDER BY arrived_at, trip_id) AS gap
+    FROM arrivals
 ),
 stats AS (
     SELECT dt, route_id, stop_id, CAST(count(*) AS BIGINT) AS arrivals, CAST(count(gap) AS BIGINT) AS headways,

@@ -34,15 +34,17 @@ def service_day_start_epoch(service_date: Column, time_zone: str = SERVICE_TIME_
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), utc_noon) - F.lit(12 * 3600)
 
 
-def service_date_of(arrival_epoch: Column, scheduled_seconds: Column, delay_minutes: Column) -> Column:
+def service_date_of(arrival_epoch: Column, scheduled_seconds: Column, feed_epoch: Column) -> Column:
     """The service date whose schedule a reported arrival belongs to.
 
-    Subtracting the scheduled offset and the delay from the arrival gives the
-    service day's start; adding 12 hours before taking the local date makes
-    the result robust to summer-time changes and small clock errors.
+    Subtracting the scheduled offset from the arrival gives the service day's
+    start, shifted by the delay; adding 12 hours before taking the local date
+    makes the result robust to delays, summer-time changes and clock errors of
+    up to half a day. The reported delay itself is not used, since outliers
+    would move the day. Without a scheduled time it is the local date of the feed.
     """
-    start = arrival_epoch - scheduled_seconds - F.coalesce(delay_minutes, F.lit(0)) * 60
-    return F.to_date(local_wall_clock(start + F.lit(12 * 3600)))
+    return F.coalesce(F.to_date(local_wall_clock(arrival_epoch - scheduled_seconds + F.lit(12 * 3600))),
+                      F.to_date(local_wall_clock(feed_epoch)))
 
 
 def service_day_otp(staged: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
@@ -52,11 +54,10 @@ def service_day_otp(staged: DataFrame, staged_stop_times: DataFrame) -> DataFram
     the newest report per stop visit and service date is kept, NULL delays are
     dropped after that, and matches are weighted by timetable copies as in the mart.
     """
-    scheduled = (staged_stop_times.where(F.col("scheduled_arrival").isNotNull())
-                 .groupBy(*TIMETABLE_KEY).agg(F.min(clock_seconds(F.col("scheduled_arrival"))).alias("_sched")))
+    scheduled = (staged_stop_times.groupBy(*TIMETABLE_KEY).agg(F.min(clock_seconds(F.col("scheduled_arrival"))).alias("_sched")))
     arrival = F.coalesce(F.unix_seconds("arrived_at"), F.unix_seconds("feed_at"))
     anchored = (staged.join(scheduled, list(TIMETABLE_KEY))
-                .withColumn("service_date", service_date_of(arrival, F.col("_sched"), F.col("arrival_delay")))
+                .withColumn("service_date", service_date_of(arrival, F.col("_sched"), F.unix_seconds("feed_at")))
                 .drop("_sched"))
     latest = latest_per_key(anchored, ["trip_id", "stop_id", "stop_sequence", "service_date"], REPORT_ORDER)
     observations = latest.where(F.col("arrival_delay").isNotNull() & F.col("service_date").isNotNull())
@@ -88,7 +89,7 @@ def arrivals_from_positions(vehicle_positions: DataFrame, aliases: DataFrame, st
     visits = stopped.groupBy("trip_id", "stop_id", "stop_sequence", "service_date").agg(
         F.min("_ts").alias("_arrival"), F.min("route_id").alias("route_id"))
     scheduled = (stop_times.where(F.col("arrival_time").isNotNull())
-                 .groupBy(*TIMETABLE_KEY).agg(F.min("arrival_time").alias("scheduled_arrival")))
+                 .groupBy(*TIMETABLE_KEY).agg(F.min_by("arrival_time", clock_seconds(F.col("arrival_time"))).alias("scheduled_arrival")))
     timed = visits.join(scheduled, list(TIMETABLE_KEY)).withColumn(
         "_scheduled_epoch", service_day_start_epoch(F.col("service_date")) + clock_seconds(F.col("scheduled_arrival")))
     timed = timed.withColumn("dt", F.date_from_unix_date(F.floor(F.col("_arrival") / 86400).cast("int")))

@@ -6,7 +6,8 @@ Output layout under ``out_root``:
 - ``quarantine/{entity}/month=YYYY-MM/``: members that cannot serve as snapshots, with the reason.
 
 Every write replaces only the months it converts (dynamic partition
-overwrite), so a rerun is idempotent and other months are untouched.
+overwrite), so a rerun is idempotent and other months are untouched. A month
+that no longer gives any rows is emptied.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from puntuale.operators import flatten as FL
+from puntuale.plans.storage import empty_partitions
 from puntuale.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
 from puntuale.sources import feed as FD
 
@@ -72,6 +74,9 @@ def ingest_entity(spark: SparkSession, feed_files: DataFrame, entity: str, out_r
         files = files.where(F.col("archive").isin([FD.archive_name(entity, m) for m in months]))
     members = FD.distinct_members(files).withColumn("month", FD.archive_month())
     parsed = FD.parse_members(members)
+    converted = [r[0] for r in files.select(FD.archive_month().alias("month")).distinct().collect()]
+    empty_partitions(spark, f"{out_root}/{entity}", "month", converted, with_month(_SCHEMA[entity]))
+    empty_partitions(spark, f"{out_root}/quarantine/{entity}", "month", converted, QUARANTINE)
     _dynamic_write(_FLATTEN[entity](parsed, "month"), f"{out_root}/{entity}")
     quarantine = parsed.withColumn("reason", FD.quarantine_reason(parsed)).where(F.col("reason").isNotNull())
     _dynamic_write(quarantine.select("archive", "member_path", "reason", "body", "month"),

@@ -30,8 +30,10 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LATEST_REPORTS).parquet(path).select(*LATEST_REPORTS.fieldNames())
 
 
-def write_latest(df: DataFrame, path: str, replace_all: bool) -> None:
-    (df.select(*LATEST_REPORTS.fieldNames()).write.mode("overwrite")
+def write_latest(df: DataFrame, path: str, replace_all: bool, files_per_day: int = 8) -> None:
+    """Write the reports by day; rows are dealt by day and trip first, so a day has few files."""
+    share = F.pmod(F.xxhash64("trip_id"), F.lit(files_per_day))
+    (df.select(*LATEST_REPORTS.fieldNames()).repartition("dt", share).write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy("dt").parquet(path))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -31,3 +34,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
         return []
     fs, p = _fs_path(spark, path)
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
+def empty_partitions(spark: SparkSession, path: str, partition: str, values: Iterable, schema: T.StructType) -> None:
+    """Overwrite the stored partitions of these values with no rows.
+
+    A dynamic overwrite leaves a partition as it is when the new result has no
+    rows for it, so partitions that a job converts anew and that may have become
+    empty go through here. Values that are not stored are skipped.
+    """
+    stored = set(list_children(spark, path))
+    columns = T.StructType([field for field in schema.fields if field.name != partition])
+    for folder in sorted({f"{partition}={value}" for value in values} & stored):
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
