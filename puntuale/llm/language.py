@@ -159,8 +159,10 @@ def fit(documents: DataFrame, max_grams: int = 500_000, sample_texts: int = 2000
     keys = np.unique(top["gram"].to_numpy(dtype=np.int64))
     table = np.column_stack([m.log_probability(keys) for m in models]).astype(np.float32)
     fitted = LanguageModels(names, models, keys, table, np.full(len(names), np.inf))
-    sample = (documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).toPandas())
+    # Only ids are sorted, so that no task sends more texts than the sample has.
+    usable = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (F.length("text") <= max_chars))
+    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
+    sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").toPandas()
     reader = GramReader()
     found = [fitted.entropies(part, reader)[0] for part in batches(sample["text"])]
     if found:
