@@ -66,8 +66,10 @@ def _weighted(spark: SparkSession, root: str) -> DataFrame:
     return P.weighted_matches(_flagged(spark, root), ST.stage_stop_times(read_table(spark, root, "stop_times")))
 
 
-def _report(spark: SparkSession, root: str) -> DataFrame:
-    return R.route_report(_mart(spark, root), read_table(spark, root, "routes"))
+def _report(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    """The route report over the mart stored at ``mart``, or over one computed from the trip updates."""
+    rows = _mart(spark, root) if mart is None else M.read_mart(spark, mart)
+    return R.route_report(rows, read_table(spark, root, "routes"))
 
 
 # Staging ---------------------------------------------------------------------------------------
@@ -122,64 +124,68 @@ def daily_route_otp(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reports ---------------------------------------------------------------------------------------
+# ``mart`` names a stored mart to report on; without it the mart is computed from the trip updates.
 
 def route_labels(spark: SparkSession, root: str) -> DataFrame:
     return R.route_labels(read_table(spark, root, "routes"))
 
 
-def route_report(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root)
+def route_report(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return _report(spark, root, mart)
 
 
-def _report_for_range(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
-    """The route report computed only from raw rows of the days in ``[start, end]``."""
+def _report_for_range(spark: SparkSession, root: str, start: str, end: str, mart: str | None) -> DataFrame:
+    """The route report for ``[start, end]``: from the stored mart, or computed only from raw rows of those days."""
+    if mart is not None:
+        return _report(spark, root, mart)
     trip_updates = M.rows_for_days(read_table(spark, root, "trip_updates"), start, end)
-    mart = P.otp_mart(trip_updates, read_table(spark, root, "route_aliases"), read_table(spark, root, "stop_times"))
-    return R.route_report(mart, read_table(spark, root, "routes"))
+    rows = P.otp_mart(trip_updates, read_table(spark, root, "route_aliases"), read_table(spark, root, "stop_times"))
+    return R.route_report(rows, read_table(spark, root, "routes"))
 
 
-def filter_report_dates(spark: SparkSession, root: str) -> DataFrame:
-    return R.filter_report_dates(_report_for_range(spark, root, REPORT_START, REPORT_END), REPORT_START, REPORT_END)
+def filter_report_dates(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.filter_report_dates(_report_for_range(spark, root, REPORT_START, REPORT_END, mart), REPORT_START,
+                                 REPORT_END)
 
 
-def otp_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return R.otp_kpis(_report(spark, root))
+def otp_kpis(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.otp_kpis(_report(spark, root, mart))
 
 
-def network_trend(spark: SparkSession, root: str) -> DataFrame:
-    return R.network_trend(_report(spark, root))
+def network_trend(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.network_trend(_report(spark, root, mart))
 
 
-def route_trend(spark: SparkSession, root: str) -> DataFrame:
-    return R.route_trend(_report(spark, root), TREND_LABEL)
+def route_trend(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.route_trend(_report(spark, root, mart), TREND_LABEL)
 
 
-def route_totals(spark: SparkSession, root: str) -> DataFrame:
-    return R.route_totals(_report(spark, root))
+def route_totals(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.route_totals(_report(spark, root, mart))
 
 
-def routes_with_min_observations(spark: SparkSession, root: str) -> DataFrame:
-    return R.with_min_observations(R.route_totals(_report(spark, root)), MIN_OBSERVATIONS)
+def routes_with_min_observations(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.with_min_observations(R.route_totals(_report(spark, root, mart)), MIN_OBSERVATIONS)
 
 
-def worst_routes(spark: SparkSession, root: str) -> DataFrame:
-    return R.worst_routes(_report(spark, root), MIN_OBSERVATIONS, WORST_K)
+def worst_routes(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.worst_routes(_report(spark, root, mart), MIN_OBSERVATIONS, WORST_K)
 
 
-def otp_captions(spark: SparkSession, root: str) -> DataFrame:
-    return R.otp_captions(R.worst_routes(_report(spark, root), MIN_OBSERVATIONS, WORST_K))
+def otp_captions(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.otp_captions(R.worst_routes(_report(spark, root, mart), MIN_OBSERVATIONS, WORST_K))
 
 
-def date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return R.date_bounds(_report(spark, root))
+def date_bounds(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.date_bounds(_report(spark, root, mart))
 
 
-def route_options(spark: SparkSession, root: str) -> DataFrame:
-    return R.route_options(_report(spark, root))
+def route_options(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.route_options(_report(spark, root, mart))
 
 
-def report_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_by_day(_report(spark, root))
+def report_by_day(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.report_by_day(_report(spark, root, mart))
 
 
 # Quality checks --------------------------------------------------------------------------------
@@ -418,6 +424,13 @@ def gated_mart_build(spark: SparkSession, root: str) -> DataFrame:
     return M.gated_build(spark, tables, f"{folder}/mart_otp_summary", checks_path=f"{folder}/checks")
 
 
+def strict_mart_build(spark: SparkSession, root: str) -> DataFrame:
+    names = ("trip_updates", "vehicle_positions", "routes", "stops", "stop_times", "route_aliases")
+    folder = run_folder(spark, "strict-mart-build")
+    return M.strict_build(spark, {n: read_table(spark, root, n) for n in names}, f"{folder}/mart_otp_summary",
+                          f"{folder}/build")
+
+
 # Ingestion -------------------------------------------------------------------------------------
 
 def _ingest(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -463,15 +476,7 @@ def quarantine_bad_feed_files(spark: SparkSession, root: str) -> DataFrame:
 # Views and merges ------------------------------------------------------------------------------
 
 def register_model_views(spark: SparkSession, root: str) -> DataFrame:
-    staged = _staged_trip_updates(spark, root)
-    return V.register_views(spark, {
-        "stg_trip_updates": staged,
-        "stg_vehicle_positions": _staged_vehicle_positions(spark, root),
-        "stg_routes": ST.stage_routes(read_table(spark, root, "routes")),
-        "stg_stops": ST.stage_stops(read_table(spark, root, "stops")),
-        "stg_stop_times": ST.stage_stop_times(read_table(spark, root, "stop_times")),
-        "int_trip_updates": P.stop_observations(staged),
-    })
+    return V.register_views(spark, root)
 
 
 def merge_stop_reports_increment(spark: SparkSession, root: str) -> DataFrame:
@@ -489,25 +494,37 @@ def stop_network_components(spark: SparkSession, root: str) -> DataFrame:
     return G.stop_network_components(read_table(spark, root, "stop_times"))
 
 
-def dashboard_for_range(spark: SparkSession, root: str) -> DataFrame:
-    return R.dashboard(_report_for_range(spark, root, REPORT_START, REPORT_END), REPORT_START, REPORT_END, "All",
+def dashboard_for_range(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return R.dashboard(_report_for_range(spark, root, REPORT_START, REPORT_END, mart), REPORT_START, REPORT_END, "All",
                        MIN_OBSERVATIONS, WORST_K)
 
 
+def dashboard_from_stored_mart(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    """The dashboard of one route over all stored days; without ``mart``, one is stored first by two incremental runs."""
+    if mart is None:
+        mart = f"{run_folder(spark, 'dashboard-mart')}/mart_otp_summary"
+        _two_incremental_runs(spark, root, mart)
+    return R.dashboard(_report(spark, root, mart), None, None, TREND_LABEL, MIN_OBSERVATIONS, WORST_K)
+
+
 # Learned models and time-of-service analyses ---------------------------------------------------
 
-def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    return ML.model_rows(_flagged(spark, root), ST.stage_stop_times(read_table(spark, root, "stop_times")))
+def model_rows(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """The models' rows with their features, stored once at ``path`` because training reads them many times."""
+    ML.model_rows(_flagged(spark, root), stage_stop_times(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def delay_prediction_model(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "delay-model")
-    return ML.delay_model(model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
+    return ML.delay_model(model_rows(spark, root, f"{folder}/rows"), LAST_TRAIN_DAY, f"{folder}/model",
+                          f"{folder}/predictions")
 
 
 def on_time_classifier(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "on-time-model")
-    return ML.on_time_model(model_rows(spark, root), LAST_TRAIN_DAY, f"{folder}/model", f"{folder}/predictions")
+    return ML.on_time_model(model_rows(spark, root, f"{folder}/rows"), LAST_TRAIN_DAY, f"{folder}/model",
+                            f"{folder}/predictions")
 
 
 def service_day_otp(spark: SparkSession, root: str) -> DataFrame:
@@ -545,3 +562,16 @@ def route_otp_by_service_pattern(spark: SparkSession, root: str) -> DataFrame:
     return TT.route_otp_by_service_pattern(_weighted(spark, root), read_table(spark, root, "trips")).select(
         "route_id", "service_id", F.col("total_observations").cast("bigint"), F.col("on_time_count").cast("bigint"),
         "otp_pct")
+
+
+def first_last_trip_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    return SD.first_last_trip_punctuality(_staged_trip_updates(spark, root), stage_stop_times(spark, root),
+                                          read_table(spark, root, "trips"), read_table(spark, root, "calendar_dates"))
+
+
+def arrival_prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return A.arrival_prediction_accuracy(_staged_trip_updates(spark, root))
+
+
+def trip_retiming_advice(spark: SparkSession, root: str) -> DataFrame:
+    return A.trip_retiming_advice(_weighted(spark, root))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puntuale.functions import local_wall_clock, pct_half_up
-from puntuale.operators.punctuality import (LATEST_STOP_REPORTS_CTE, REPORT_ORDER, STOP_VISIT_KEY,
-                                            TIMETABLE_KEY, otp_by, with_feed_day)
+from puntuale.operators.punctuality import (EARLIEST_ON_TIME, LATEST_ON_TIME, LATEST_STOP_REPORTS_CTE, REPORT_ORDER,
+                                            STOP_VISIT_KEY, TIMETABLE_KEY, otp_by, with_feed_day)
+from puntuale.operators.quality import DELAY_RANGE
 
 
 def stop_daily_otp(weighted: DataFrame) -> DataFrame:
@@ -320,3 +321,94 @@ per_sequence AS (
 SELECT route_id, hour, stop_sequence, observations, mean_delay,
        mean_delay - lag(mean_delay) OVER (PARTITION BY route_id, hour ORDER BY stop_sequence) AS delay_growth
 FROM per_sequence"""
+
+
+# Whole minutes by which a trip's schedule may be shifted.
+RETIMING_SHIFTS = range(-10, 11)
+
+
+def trip_retiming_advice(weighted: DataFrame) -> DataFrame:
+    """The shift of each trip's schedule that would have put most of its observed arrivals on time.
+
+    One pass counts, per trip, the arrivals on time under every shift; the best
+    count wins, ties going to the shift nearest to 0 and then to the earlier one.
+    """
+    def on_time_after(shift: int):
+        delay = F.col("arrival_delay") - shift
+        return F.sum(F.when(delay.between(EARLIEST_ON_TIME, LATEST_ON_TIME), F.col("copies")).otherwise(0))
+
+    counts = weighted.groupBy("trip_id").agg(F.sum("copies").alias("total_observations"),
+                                             *[on_time_after(s).alias(f"_n{s}") for s in RETIMING_SHIFTS])
+    best = F.array_max(F.array(*[F.struct(F.col(f"_n{s}").alias("n"), F.lit(-abs(s)).alias("near"),
+                                          F.lit(-s).alias("back")) for s in RETIMING_SHIFTS]))
+    return counts.withColumn("_best", best).select(
+        "trip_id", (-F.col("_best.back")).alias("shift_minutes"), "total_observations",
+        F.col("_n0").alias("on_time_count"), F.col("_best.n").alias("on_time_after_shift"))
+
+
+TRIP_RETIMING_ADVICE_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
+counts AS (
+    SELECT trip_id, CAST(s AS INTEGER) AS shift_minutes, count(*) AS total_observations,
+           count(*) FILTER (WHERE arrival_delay BETWEEN -1 AND 5) AS on_time_count,
+           count(*) FILTER (WHERE arrival_delay - s BETWEEN -1 AND 5) AS on_time_after_shift
+    FROM match_schedule, range(-10, 11) shifts(s) GROUP BY trip_id, s
+)
+SELECT * FROM counts QUALIFY row_number() OVER (
+    PARTITION BY trip_id ORDER BY on_time_after_shift DESC, abs(shift_minutes), shift_minutes) = 1"""
+
+
+# A newest report counts as the actual arrival when it gives a time at most this many seconds ahead of itself.
+SETTLED_WITHIN_SECONDS = 180
+
+
+def arrival_prediction_accuracy(staged: DataFrame) -> DataFrame:
+    """Error of the feed's predicted arrival times, per route and time ahead of the actual arrival.
+
+    The newest report of a stop visit gives the actual arrival if it was made at
+    the arrival or shortly before; the visit's earlier reports are the
+    predictions. A visit has few reports, so one window over the visit key
+    carries the newest one to the others without a join.
+    """
+    usable = (F.col("arrived_at").isNotNull()
+              & (F.col("arrival_delay").isNull() | F.col("arrival_delay").between(*DELAY_RANGE)))
+    reports = with_feed_day(staged.dropna(subset=[*TIMETABLE_KEY, "feed_at"])).withColumn("_usable", usable)
+    newest = Window.partitionBy(*STOP_VISIT_KEY).orderBy(*[F.col(c).desc_nulls_last() for c in REPORT_ORDER])
+    last = F.first(F.struct("route_id", "feed_at", "arrived_at", "_usable")).over(newest)
+    feed, arrived = F.unix_seconds("feed_at"), F.unix_seconds("arrived_at")
+    actual, settled = F.unix_seconds("_last.arrived_at"), F.unix_seconds("_last.feed_at")
+    predictions = (reports.withColumn("_last", last)
+                   .where(F.col("_usable") & F.col("_last._usable") & (actual - settled <= SETTLED_WITHIN_SECONDS)
+                          & (feed < settled) & (feed <= actual))
+                   .select(*STOP_VISIT_KEY, F.col("_last.route_id").alias("route_id"), (actual - feed).alias("_ahead"),
+                           (actual - arrived).alias("_error")).distinct())
+    ahead = (F.when(F.col("_ahead") < 300, "0-5").when(F.col("_ahead") < 600, "5-10")
+             .when(F.col("_ahead") < 900, "10-15").otherwise("15+"))
+    return (predictions.groupBy("route_id", ahead.alias("ahead"))
+            .agg(F.count(F.lit(1)).alias("predictions"), F.sum("_error").alias("_sum"),
+                 F.sum(F.abs("_error")).alias("_abs"))
+            .select("route_id", "ahead", "predictions", (F.col("_sum") / F.col("predictions")).alias("mean_error"),
+                    (F.col("_abs") / F.col("predictions")).alias("mean_abs_error")))
+
+
+ARRIVAL_PREDICTION_ACCURACY_SQL = f"""WITH {LATEST_STOP_REPORTS_CTE},
+arrivals AS (
+    SELECT trip_id, stop_id, stop_sequence, dt, route_id, arrived_at AS actual, feed_at AS settled
+    FROM latest_stop_reports
+    WHERE arrived_at IS NOT NULL AND coalesce(arrival_delay, 0) BETWEEN -60 AND 120
+      AND arrived_at <= feed_at + INTERVAL 180 SECOND
+),
+predictions AS (
+    SELECT DISTINCT a.*, s.feed_at, s.arrived_at
+    FROM arrivals a JOIN stage_trip_updates s
+      ON s.trip_id = a.trip_id AND s.stop_id = a.stop_id AND s.stop_sequence = a.stop_sequence
+     AND CAST(s.feed_at AS DATE) = a.dt AND s.feed_at < a.settled AND s.feed_at <= a.actual
+    WHERE s.arrived_at IS NOT NULL AND coalesce(s.arrival_delay, 0) BETWEEN -60 AND 120
+),
+errors AS (
+    SELECT route_id, epoch(actual) - epoch(feed_at) AS ahead_seconds, epoch(actual) - epoch(arrived_at) AS error
+    FROM predictions
+)
+SELECT route_id, CASE WHEN ahead_seconds < 300 THEN '0-5' WHEN ahead_seconds < 600 THEN '5-10'
+                      WHEN ahead_seconds < 900 THEN '10-15' ELSE '15+' END AS ahead,
+       count(*) AS predictions, sum(error) / count(*) AS mean_error, sum(abs(error)) / count(*) AS mean_abs_error
+FROM errors GROUP BY ALL"""

@@ -1,6 +1,6 @@
 """Learned predictors of arrival delay and punctuality, trained on earlier days and tested on later ones.
 
-Features come from the observation and its timetable row only: route,
+Features come from the observation and its timetable row only: route, stop,
 stop sequence, local (Europe/Rome) hour and weekday of the report, and the
 scheduled arrival hour. The delay itself is never a feature. Models are
 Spark ML pipelines, trained and applied as distributed jobs.
@@ -22,7 +22,7 @@ from puntuale.operators.punctuality import TIMETABLE_KEY
 from puntuale.operators.quality import DELAY_RANGE
 from puntuale.operators.service_day import clock_seconds
 
-FEATURES = ("route_stat", "stop_sequence_f", "local_hour", "weekday", "scheduled_hour")
+FEATURES = ("route_stat", "stop_stat", "stop_sequence_f", "local_hour", "weekday", "scheduled_hour")
 
 
 def model_rows(flagged: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
@@ -42,17 +42,26 @@ def _pipeline(estimator) -> Pipeline:
     return Pipeline(stages=[assembler, estimator])
 
 
-def with_route_stat(train: DataFrame, test: DataFrame, stat, name: str = "route_stat") -> tuple[DataFrame, DataFrame]:
-    """Add a per-route statistic of the training labels as a feature to both sets.
+# Weight of the overall mean in a route's or stop's mean label, in rows.
+PRIOR_ROWS = 200
 
-    Routes unseen in training get the overall training value. The statistic
-    uses training labels only, so no test delay reaches the features.
+
+class LabelMeans:
+    """Mean training label per route and per stop, drawn towards the overall mean where rows are few.
+
+    They describe the route and stop to a model. Routes and stops unseen in
+    training get the overall mean, and no label of other rows is used.
     """
-    overall = train.agg(stat.alias("_v")).first()[0]
-    per_route = train.groupBy("route_key").agg(stat.alias(name))
-    def add(df: DataFrame) -> DataFrame:
-        return df.join(per_route, "route_key", "left").withColumn(name, F.coalesce(F.col(name), F.lit(overall)))
-    return add(train), add(test)
+
+    def __init__(self, train: DataFrame):
+        self.overall = train.agg(F.avg("label")).first()[0]
+        self.tables = {name: train.groupBy(key).agg(
+            ((F.sum("label") + PRIOR_ROWS * F.lit(self.overall)) / (F.count("label") + PRIOR_ROWS)).alias(name))
+            for key, name in (("route_key", "route_stat"), ("stop_id", "stop_stat"))}
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        return (rows.join(self.tables["route_stat"], "route_key", "left").join(self.tables["stop_stat"], "stop_id", "left")
+                .fillna(self.overall, subset=["route_stat", "stop_stat"]))
 
 
 def split_by_day(rows: DataFrame, last_train_day: str) -> tuple[DataFrame, DataFrame]:
@@ -61,63 +70,48 @@ def split_by_day(rows: DataFrame, last_train_day: str) -> tuple[DataFrame, DataF
     return rows.where(F.col("dt") <= cut), rows.where(F.col("dt") > cut)
 
 
-# Days at the end of the training span held out to choose between the boosted model and the route rule.
+# Days at the end of the training span held out to choose between the settings of a model.
 VALIDATION_DAYS = 14
+# Tree depth and smallest leaf of the candidate models, from flexible to cautious.
+TREE_SETTINGS = ({"maxDepth": 4, "minInstancesPerNode": 50}, {"maxDepth": 2, "minInstancesPerNode": 200})
 
 
-def _route_rule(train: DataFrame, stat, fallback) -> DataFrame:
-    return train.groupBy("route_key").agg(stat.alias("_rule")).withColumn("_fallback", F.lit(fallback))
-
-
-def _apply_rule(rule: DataFrame, df: DataFrame) -> DataFrame:
-    fallback = rule.select("_fallback").first()
-    value = fallback[0] if fallback else None
-    return df.join(rule.select("route_key", "_rule"), "route_key", "left").withColumn(
-        "prediction", F.coalesce(F.col("_rule"), F.lit(value)).cast("double")).drop("_rule")
-
-
-def _fit_and_choose(train: DataFrame, estimator, label_stat, rule_stat, rule_fallback, loss, last_train_day: str,
-                    model_path: str):
-    """Fit the boosted model and the per-route rule, keep whichever has the lower validation loss.
+def _fit_best(train: DataFrame, estimator, loss, last_train_day: str, model_path: str):
+    """Fit a boosted model with each of :data:`TREE_SETTINGS` and keep the one with the lower validation loss.
 
-    The validation split is the last :data:`VALIDATION_DAYS` training days;
-    the chosen model is then refit on all training rows and stored at
-    ``model_path`` (a Spark ML pipeline, or the rule's per-route table).
-    Returns a function that adds ``prediction`` to a DataFrame of test rows.
+    The validation rows are those of the last :data:`VALIDATION_DAYS` training
+    days. The chosen model is refit on all training rows and stored at
+    ``model_path``. Returns a function that adds ``prediction`` to other rows.
     """
     cut = (_dt.date.fromisoformat(last_train_day) - _dt.timedelta(days=VALIDATION_DAYS)).isoformat()
     fit, valid = split_by_day(train, cut)
-    fit_s, valid_s = with_route_stat(fit, valid, label_stat)
-    boosted_loss = loss(_pipeline(estimator).fit(fit_s).transform(valid_s))
-    rule_loss = loss(_apply_rule(_route_rule(fit, rule_stat, rule_fallback(fit)), valid))
-    if boosted_loss is not None and (rule_loss is None or boosted_loss <= rule_loss):
-        train_s = with_route_stat(train, train, label_stat)[0]
-        _pipeline(estimator).fit(train_s).write().overwrite().save(model_path)
-        model = PipelineModel.load(model_path)
-        return lambda test: model.transform(with_route_stat(train, test, label_stat)[1])
-    rule = _route_rule(train, rule_stat, rule_fallback(train))
-    rule.write.mode("overwrite").parquet(model_path)
-    stored = rule.sparkSession.read.parquet(model_path)
-    return lambda test: _apply_rule(stored, test)
+    means = LabelMeans(fit)
+    fit, valid = means.add_to(fit).persist(), means.add_to(valid).persist()
+    losses = [loss(_pipeline(estimator.copy().setParams(**s)).fit(fit).transform(valid)) for s in TREE_SETTINGS]
+    fit.unpersist()
+    valid.unpersist()
+    best = TREE_SETTINGS[min(range(len(losses)), key=lambda i: float("inf") if losses[i] is None else losses[i])]
+    means = LabelMeans(train)
+    _pipeline(estimator.copy().setParams(**best)).fit(means.add_to(train)).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
+    return lambda rows: model.transform(means.add_to(rows))
 
 
 def delay_model(rows: DataFrame, last_train_day: str, model_path: str, predictions_path: str) -> DataFrame:
     """Predict arrival delays; compare the test MAE with the route-mean baseline.
 
-    Candidates are a gradient-boosted regressor with absolute loss and the
-    per-route median rule, chosen on held-out training days.
+    The model is a gradient-boosted regressor with absolute loss.
     """
     valid = rows.where(F.col("arrival_delay").between(*DELAY_RANGE)).withColumn(
         "label", F.col("arrival_delay").cast("double"))
     train, test = split_by_day(valid, last_train_day)
     estimator = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=20,
-                             maxDepth=3, minInstancesPerNode=50, stepSize=0.1, maxBins=64, seed=7)
+                             stepSize=0.1, maxBins=64, seed=7)
 
     def mae(df: DataFrame):
         return df.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
 
-    predict = _fit_and_choose(train, estimator, F.median("label"), F.median("label"),
-                              lambda t: t.agg(F.median("label")).first()[0], mae, last_train_day, model_path)
+    predict = _fit_best(train, estimator, mae, last_train_day, model_path)
     predicted = predict(test)
     (predicted.select(*TIMETABLE_KEY, "dt", "route_id", "arrival_delay", "prediction")
      .write.mode("overwrite").parquet(predictions_path))
@@ -137,20 +131,18 @@ def delay_model(rows: DataFrame, last_train_day: str, model_path: str, predictio
 def on_time_model(rows: DataFrame, last_train_day: str, model_path: str, predictions_path: str) -> DataFrame:
     """Predict ``is_on_time``; compare the test accuracy with the route-majority baseline (ties count as on time).
 
-    Candidates are a gradient-boosted classifier and the per-route majority
-    rule, chosen on held-out training days.
+    The model is a gradient-boosted classifier.
     """
     labelled = rows.withColumn("label", F.col("is_on_time").cast("double"))
     train, test = split_by_day(labelled, last_train_day)
-    estimator = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3,
-                              minInstancesPerNode=50, stepSize=0.1, maxBins=64, seed=7)
+    estimator = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, stepSize=0.1,
+                              maxBins=64, seed=7)
     majority = (F.avg("label") >= 0.5).cast("double")
 
     def error_rate(df: DataFrame):
         return df.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0]
 
-    predict = _fit_and_choose(train, estimator, F.avg("label"), majority,
-                              lambda t: t.agg(majority).first()[0], error_rate, last_train_day, model_path)
+    predict = _fit_best(train, estimator, error_rate, last_train_day, model_path)
     predicted = predict(test)
     (predicted.select(*TIMETABLE_KEY, "dt", "route_id", "is_on_time", "prediction")
      .write.mode("overwrite").parquet(predictions_path))

@@ -207,8 +207,9 @@ def dashboard(report: DataFrame, start: DateLike, end: DateLike, route: str = "A
                                 F.lit(None).cast("string").alias("label"), "total_observations", "on_time_count",
                                 "otp_pct")
     daily = network_trend(base) if route == "All" else route_trend(base, route)
+    order = ["dt"] if route == "All" else ["dt", "route_id"]
     trend = daily.select(F.lit("trend").alias("panel"),
-                         F.row_number().over(Window.orderBy("dt")).cast("int").alias("position"),
+                         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                          F.col("dt").cast("string").alias("label"), "total_observations", "on_time_count",
                          "otp_pct")
     worst = worst_routes(base, min_obs, k).select(

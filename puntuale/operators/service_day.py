@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from puntuale.functions import epoch_to_timestamp, local_wall_clock, pct_half_up
 from puntuale.functions.expressions import SERVICE_TIME_ZONE
-from puntuale.operators.punctuality import REPORT_ORDER, TIMETABLE_KEY, latest_per_key, timetable_copies
-from puntuale.operators.staging import normalize_route_ids
+from puntuale.operators.punctuality import (REPORT_ORDER, TIMETABLE_KEY, flag_on_time, latest_per_key,
+                                            timetable_copies, weighted_matches)
+from puntuale.operators.staging import STAGE_TRIP_UPDATES_CTE, normalize_route_ids
+from puntuale.operators.timetable import scheduled_trip_days
 
 # Vehicle status meaning the vehicle stands at the stop: the GTFS-RT name or its numeric code.
 STOPPED_AT = ("STOPPED_AT", "1")
@@ -128,7 +130,79 @@ def stop_dwell_times(vehicle_positions: DataFrame, aliases: DataFrame) -> DataFr
                 "mean_dwell_sec"), "max_dwell_sec"))
 
 
+# Local hour at which the operating day changes: reports before it belong to the day before.
+OPERATING_DAY_START_HOUR = 4
+
+
+def first_last_trip_punctuality(staged: DataFrame, staged_stop_times: DataFrame, trips: DataFrame,
+                                calendar_dates: DataFrame) -> DataFrame:
+    """OTP of each route's first and last scheduled trips of the operating day.
+
+    The first and last trips come from the timetable, observed or not: those
+    with the earliest and the latest first departure among the route's trips
+    whose service runs that date, ties going to the lowest trip id. They are few
+    rows per date and route, joined to the newest report of each stop visit.
+    """
+    local = local_wall_clock(F.unix_seconds("feed_at"))
+    dated = staged.where(F.col("feed_at").isNotNull()).withColumn(
+        "service_date", F.to_date(F.timestamp_add("HOUR", F.lit(-OPERATING_DAY_START_HOUR), local)))
+    latest = latest_per_key(dated, [*TIMETABLE_KEY, "service_date"], REPORT_ORDER)
+    matched = weighted_matches(flag_on_time(latest.where(F.col("arrival_delay").isNotNull())), staged_stop_times)
+
+    starts = (staged_stop_times.groupBy("trip_id").agg(F.min(clock_seconds(F.col("scheduled_departure"))).alias("_start"))
+              .where(F.col("_start").isNotNull()))
+    ends = (scheduled_trip_days(trips, calendar_dates).join(starts, "trip_id").groupBy("service_date", "route_id")
+            .agg(F.min(F.struct("_start", "trip_id"))["trip_id"].alias("first"),
+                 F.min(F.struct(-F.col("_start"), "trip_id"))["trip_id"].alias("last"))
+            .select("service_date", "route_id", F.explode(F.create_map(
+                F.lit("first"), "first", F.lit("last"), "last")).alias("position", "trip_id")))
+    return (matched.drop("route_id").join(ends, ["trip_id", "service_date"]).groupBy("route_id", "position")
+            .agg(F.count_distinct("service_date").alias("days"), F.sum("copies").alias("total_observations"),
+                 F.sum(F.when(F.col("is_on_time"), F.col("copies")).otherwise(0)).alias("on_time_count"))
+            .withColumn("otp_pct", pct_half_up("on_time_count", "total_observations")))
+
+
 # Equivalent DuckDB SQL over the input tables, which the tests compare with the Spark jobs.
+FIRST_LAST_TRIP_PUNCTUALITY_SQL = f"""
+WITH {STAGE_TRIP_UPDATES_CTE},
+dated AS (
+    SELECT *, CAST(timezone('Europe/Rome', timezone('UTC', feed_at)) - INTERVAL 4 HOUR AS DATE) AS service_date
+    FROM stage_trip_updates WHERE feed_at IS NOT NULL
+),
+latest AS (
+    SELECT * FROM dated
+    QUALIFY row_number() OVER (PARTITION BY trip_id, stop_id, stop_sequence, service_date
+                               ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in REPORT_ORDER)}) = 1
+),
+pairs AS (
+    SELECT l.trip_id, l.service_date, l.arrival_delay BETWEEN -1 AND 5 AS is_on_time
+    FROM latest l JOIN stop_times s USING (trip_id, stop_id, stop_sequence) WHERE l.arrival_delay IS NOT NULL
+),
+starts AS (
+    SELECT trip_id, min(CAST(split_part(departure_time, ':', 1) AS INTEGER) * 3600
+                        + CAST(split_part(departure_time, ':', 2) AS INTEGER) * 60
+                        + CAST(split_part(departure_time, ':', 3) AS INTEGER)) AS start
+    FROM stop_times WHERE departure_time IS NOT NULL GROUP BY trip_id
+),
+runs AS (
+    SELECT service_id, CAST(strptime(date, '%Y%m%d') AS DATE) AS service_date FROM calendar_dates
+    GROUP BY ALL HAVING bool_or(exception_type = 1) AND NOT bool_or(exception_type = 2)
+),
+scheduled AS (
+    SELECT DISTINCT r.service_date, t.route_id, t.trip_id, s.start
+    FROM trips t JOIN runs r USING (service_id) JOIN starts s USING (trip_id)
+),
+ends AS (
+    SELECT 'first' AS position, * FROM scheduled
+    QUALIFY row_number() OVER (PARTITION BY service_date, route_id ORDER BY start, trip_id) = 1
+    UNION ALL
+    SELECT 'last', * FROM scheduled
+    QUALIFY row_number() OVER (PARTITION BY service_date, route_id ORDER BY start DESC, trip_id) = 1
+)
+SELECT e.route_id, e.position, count(DISTINCT e.service_date) AS days, count(*) AS total_observations,
+       count(*) FILTER (WHERE is_on_time) AS on_time_count,
+       round(CAST(count(*) FILTER (WHERE is_on_time) AS DOUBLE) / count(*) * 100 * 100) / 100 AS otp_pct
+FROM pairs p JOIN ends e USING (trip_id, service_date) GROUP BY e.route_id, e.position"""
 STOP_DWELL_TIMES_SQL = """
 WITH vp AS (
     SELECT v.*, coalesce(a.route_id_static, v.route_id) AS route_key,

@@ -20,18 +20,23 @@ def duplicate_timetable_keys(stop_times: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def service_runs(calendar_dates: DataFrame, start: str, end: str) -> DataFrame:
-    """(service_id, service_date) pairs where the service runs: added and not removed that date."""
-    dated = calendar_dates.withColumn("service_date", F.to_date("date", "yyyyMMdd")).where(
-        F.col("service_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+def service_runs(calendar_dates: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """(service_id, service_date) pairs where the service runs: added and not removed that date.
+
+    Both dates limit the result to ``[start, end]``; without them it holds the whole calendar.
+    """
+    dated = calendar_dates.withColumn("service_date", F.to_date("date", "yyyyMMdd"))
+    if start is not None and end is not None:
+        dated = dated.where(F.col("service_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     flags = dated.groupBy("service_id", "service_date").agg(
         F.max((F.col("exception_type") == SERVICE_ADDED).cast("int")).alias("_added"),
         F.max((F.col("exception_type") == SERVICE_REMOVED).cast("int")).alias("_removed"))
     return flags.where((F.col("_added") == 1) & (F.col("_removed") == 0)).select("service_id", "service_date")
 
 
-def scheduled_trip_days(trips: DataFrame, calendar_dates: DataFrame, start: str, end: str) -> DataFrame:
-    """(trip_id, route_id, service_date) for every trip scheduled in ``[start, end]``."""
+def scheduled_trip_days(trips: DataFrame, calendar_dates: DataFrame, start: str | None = None,
+                        end: str | None = None) -> DataFrame:
+    """(trip_id, route_id, service_date) for every scheduled trip, in ``[start, end]`` when given."""
     runs = service_runs(calendar_dates, start, end)
     return trips.select("trip_id", "route_id", "service_id").join(runs, "service_id").drop("service_id")
 

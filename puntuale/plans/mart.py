@@ -200,3 +200,52 @@ def gated_build(spark: SparkSession, tables: Mapping[str, DataFrame], mart_path:
         spark.createDataFrame(check_rows, "model string, check_name string, column_names string, severity string, "
                                           "violations bigint, status string").write.mode("overwrite").parquet(checks_path)
     return spark.createDataFrame(rows, "model string, status string, error_failures bigint, warn_failures bigint")
+
+
+# Columns that error-level rules require, by raw table: rows lacking one can be set aside before a strict build.
+REQUIRED_COLUMNS: Mapping[str, tuple[str, ...]] = {
+    "trip_updates": ("feed_timestamp", "entity_id", "trip_id", "stop_id", "route_id"),
+    "vehicle_positions": ("entity_id", "trip_id", "vehicle_id"),
+}
+
+
+def _set_aside(rows: DataFrame, required: tuple[str, ...], path: str) -> DataFrame:
+    """Store the rows lacking a required column, each with its ``reasons``, and return the others."""
+    reasons = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in required]),
+                       lambda reason: reason.isNotNull())
+    rows.withColumn("reasons", reasons).where(F.size("reasons") > 0).write.mode("overwrite").parquet(path)
+    return rows.dropna(subset=list(required))
+
+
+def strict_build(spark: SparkSession, tables: Mapping[str, DataFrame], mart_path: str, work_path: str,
+                 set_aside: bool = True) -> DataFrame:
+    """Build the mart, check every model, and publish the mart only when no error-level rule is violated.
+
+    With ``set_aside``, rows that lack a required column are stored under
+    ``{work_path}/set_aside`` and left out before the newest reports are chosen,
+    so an older complete report replaces a rejected newer one. The observations
+    and the mart are stored under ``work_path`` first, where the checks read them.
+    All check results are stored in ``{work_path}/checks``; then an error-level
+    violation raises :class:`~puntuale.operators.quality.QualityError` and leaves
+    the mart at ``mart_path`` as it was. Warnings never stop the build.
+    """
+    tables = dict(tables)
+    if set_aside:
+        for name, required in REQUIRED_COLUMNS.items():
+            tables[name] = _set_aside(tables[name], required, f"{work_path}/set_aside/{name}")
+    staged = ST.stage_trip_updates(tables["trip_updates"], tables["route_aliases"])
+    stop_times = ST.stage_stop_times(tables["stop_times"])
+    P.stop_observations(staged).write.mode("overwrite").parquet(f"{work_path}/observations")
+    observations = spark.read.parquet(f"{work_path}/observations")
+    write_mart(P.otp_by(P.weighted_matches(P.flag_on_time(observations), stop_times), ["dt", "route_id"]),
+               f"{work_path}/mart")
+    mart = read_mart(spark, f"{work_path}/mart")
+    Q.evaluate_rules({
+        "stg_trip_updates": staged,
+        "stg_vehicle_positions": ST.stage_vehicle_positions(tables["vehicle_positions"], tables["route_aliases"]),
+        "stg_routes": ST.stage_routes(tables["routes"]), "stg_stops": ST.stage_stops(tables["stops"]),
+        "stg_stop_times": stop_times, "int_trip_updates": observations, "mart_otp_summary": mart,
+    }).write.mode("overwrite").parquet(f"{work_path}/checks")
+    Q.assert_no_errors(spark.read.parquet(f"{work_path}/checks"))
+    write_mart(mart, mart_path)
+    return read_mart(spark, mart_path)

@@ -49,6 +49,9 @@ CASES = {
     "stop_dwell_times": (jobs.stop_dwell_times, service_day.STOP_DWELL_TIMES_SQL),
     "route_delay_growth_by_hour": (jobs.route_delay_growth_by_hour, analytics.ROUTE_DELAY_GROWTH_BY_HOUR_SQL),
     "route_otp_by_service_pattern": (jobs.route_otp_by_service_pattern, timetable.ROUTE_OTP_BY_SERVICE_PATTERN_SQL),
+    "trip_retiming_advice": (jobs.trip_retiming_advice, analytics.TRIP_RETIMING_ADVICE_SQL),
+    "arrival_prediction_accuracy": (jobs.arrival_prediction_accuracy, analytics.ARRIVAL_PREDICTION_ACCURACY_SQL),
+    "first_last_trip_punctuality": (jobs.first_last_trip_punctuality, service_day.FIRST_LAST_TRIP_PUNCTUALITY_SQL),
     "null_delay_losses": (jobs.null_delay_losses, analytics.NULL_DELAY_LOSSES_SQL),
     "unmatched_observations": (jobs.unmatched_observations, analytics.UNMATCHED_OBSERVATIONS_SQL),
     "feed_coverage_by_hour": (jobs.feed_coverage_by_hour, feed_health.FEED_COVERAGE_BY_HOUR_SQL),

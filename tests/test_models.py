@@ -1,16 +1,19 @@
-"""The learned predictors meet their baselines on later days and store their model and predictions."""
+"""The predictors are trained models, scored on later days, and store their model and predictions."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
 from puntuale import jobs
 from puntuale.operators import models as ML
 
 
 def test_models_meet_baselines_and_store_outputs(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.01")
-    rows = jobs.model_rows(spark, root)
+    rows = jobs.model_rows(spark, root, f"{scratch}/rows")
     delay = ML.delay_model(rows, jobs.LAST_TRAIN_DAY, f"{scratch}/delay", f"{scratch}/delay_pred").first()
     assert delay.train_rows > 0 and delay.test_rows > 0 and delay.mae <= delay.baseline_mae
     on_time = ML.on_time_model(rows, jobs.LAST_TRAIN_DAY, f"{scratch}/ontime", f"{scratch}/ontime_pred").first()
@@ -20,3 +23,9 @@ def test_models_meet_baselines_and_store_outputs(spark, data_dir, scratch):
     predictions = spark.read.parquet(f"{scratch}/delay_pred")
     assert predictions.count() == delay.test_rows
     assert {"trip_id", "stop_id", "stop_sequence", "dt", "prediction"} <= set(predictions.columns)
+    for folder in ("delay", "ontime"):
+        model = PipelineModel.load(f"{scratch}/{folder}").stages[-1]
+        assert model.getNumTrees > 1 and model.totalNumNodes > model.getNumTrees
+    right = spark.read.parquet(f"{scratch}/ontime_pred").agg(
+        F.avg((F.col("prediction") == F.col("is_on_time").cast("double")).cast("double"))).first()[0]
+    assert abs(right - on_time.accuracy) < 1e-12
