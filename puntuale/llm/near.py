@@ -86,7 +86,7 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
                 owner, shingles = shingle_sets(texts, words, hasher)
                 sums = [np.zeros(len(texts), dtype=np.uint64) for _ in range(2)]
                 for seed, total in zip((11, 12), sums):
-                    np.add.at(total, owner, mixed(shingles * np.uint64(2) + np.uint64(seed) * MULTIPLIER))
+                    np.add.at(total, owner, mixed(shingles * np.uint64(2) + np.uint64(seed * int(MULTIPLIER) % 2**64)))
                 yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[done:done + len(texts)].to_numpy(),
                                     "n_shingles": np.bincount(owner, minlength=len(texts)),
                                     "set_id": sums[0].view(np.int64), "set_id2": sums[1].view(np.int64),
