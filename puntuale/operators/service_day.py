@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puntuale.functions import epoch_to_timestamp, local_wall_clock, pct_half_up
-from puntuale.functions.expressions import SERVICE_TIME_ZONE
+from puntuale.functions.expressions import SERVICE_TIME_ZONE, utc_day_of_epoch
 from puntuale.operators.punctuality import (REPORT_ORDER, TIMETABLE_KEY, flag_on_time, latest_per_key,
                                             timetable_copies, weighted_matches)
 from puntuale.operators.staging import STAGE_TRIP_UPDATES_CTE, normalize_route_ids
@@ -107,7 +107,8 @@ def stop_dwell_times(vehicle_positions: DataFrame, aliases: DataFrame) -> DataFr
     """Time vehicles stand at stops, per route and local (Europe/Rome) hour of arrival.
 
     A dwell is one (vehicle, trip, service date, sequence, stop) visit with
-    reports of the vehicle standing at the stop; it lasts from the first to the
+    reports of the vehicle standing at the stop (without a service date, the UTC
+    day of the report separates the visits); it lasts from the first to the
     last such report (a lower bound, given the polling interval). Per route and
     hour: dwells, their mean in seconds (exact integer sums) and the longest.
     The first step is a partial aggregation per visit, so a busy vehicle or
@@ -119,7 +120,8 @@ def stop_dwell_times(vehicle_positions: DataFrame, aliases: DataFrame) -> DataFr
                        & F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
                        & F.col("current_stop_sequence").isNotNull() & stamp.isNotNull()
                        & F.col("route_id").isNotNull())
-    visits = (stopped.groupBy("vehicle_id", "trip_id", "start_date", "current_stop_sequence", "stop_id")
+    undated = F.when(F.col("start_date").isNull(), utc_day_of_epoch(stamp)).alias("_day")
+    visits = (stopped.groupBy("vehicle_id", "trip_id", "start_date", undated, "current_stop_sequence", "stop_id")
               .agg(F.min(stamp).alias("_first"), F.max(stamp).alias("_last"), F.min("route_id").alias("route_id")))
     dwell = F.col("_last") - F.col("_first")
     hour = F.hour(local_wall_clock(F.col("_first"))).alias("hour")
@@ -211,6 +213,7 @@ WITH vp AS (
 ),
 visits AS (
     SELECT vehicle_id, trip_id, start_date, current_stop_sequence, stop_id,
+           CASE WHEN start_date IS NULL THEN CAST(make_timestamp(stamp * 1000000) AS DATE) END AS undated_day,
            min(stamp) AS first_at, max(stamp) AS last_at, min(route_key) AS route_id
     FROM vp
     WHERE current_status IN ('STOPPED_AT', '1') AND vehicle_id IS NOT NULL AND trip_id IS NOT NULL

@@ -70,3 +70,14 @@ def test_service_day_keeps_unscheduled_times_and_ignores_outlier_delays(spark):
     planned = timetable(spark, ("a", "s", 1, "10:00:00"), ("b", "s", 1, None))
     rows = service_day.service_day_otp(staged, planned).collect()
     assert [(r["service_date"], r["total_observations"], r["on_time_count"]) for r in rows] == [(dt.date(2025, 10, 6), 2, 1)]
+
+
+def test_dwells_without_a_service_date_are_split_by_day(spark):
+    first = int(dt.datetime(2025, 10, 6, 8, tzinfo=dt.UTC).timestamp())
+    stamps = [first, first + 20, first + 86400, first + 86440]
+    positions = spark.createDataFrame(
+        [("v", "t", "5", None, 1, "s", "STOPPED_AT", stamp, stamp) for stamp in stamps],
+        "vehicle_id string, trip_id string, route_id string, start_date string, current_stop_sequence long, stop_id string, "
+        "current_status string, vehicle_timestamp long, feed_timestamp long")
+    aliases = spark.createDataFrame([], "route_id_rt string, route_id_static string")
+    assert [tuple(r) for r in service_day.stop_dwell_times(positions, aliases).collect()] == [("5", 10, 2, 30.0, 40)]
