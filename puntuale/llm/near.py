@@ -4,8 +4,11 @@ The shingles of a document are hashed into buckets; each bucket keeps its
 smallest value, compressed to the count of leading zeros and the first
 mantissa bits. An empty bucket borrows from the first filled one in an order of
 its own. Documents that agree in all registers of a band meet in that band.
-There, each is paired with a few documents chosen by hash instead of with
-everyone, so pairs grow with the documents even where thousands are alike.
+There, all are first paired with the one that meets most others, which is close
+to what they have in common: the original of many edited copies links them all,
+even where two copies are too different. Where documents that meet are still in
+different groups, more partners follow, until no two of them are left unpaired.
+So pairs grow with the documents where thousands are alike.
 
 The registers of a pair give an estimate of the Jaccard similarity, corrected
 for accidental agreement. Pairs far below the threshold go; first the most
@@ -17,6 +20,7 @@ beforehand, so copies are verified once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -30,8 +34,8 @@ from puntuale.session import run_folder
 BANDS, ROWS = 28, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-#: Partners are chosen by this many different orders, each for a share of the bands.
-ORDERS = 7
+#: Each turn chooses this many times as many partners in a bucket as the one before.
+MORE_PARTNERS = 8
 SKETCH = "doc_id long, n_shingles long, set_id long, set_id2 long, registers binary"
 
 
@@ -157,12 +161,32 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.select("a", "b").join(first, "a").join(second, "b").mapInPandas(run, "a long, b long")
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` with ``a < b`` of documents that share a band with a chosen partner."""
-    keys = band_keys(sketched).withColumn("_order", F.xxhash64("doc_id", F.col("band") % ORDERS))
-    partner = (keys.groupBy("band", "key").agg(F.min(F.struct("_order", "doc_id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
-               .where("_n > 1").select("band", "key", F.col("_first.doc_id").alias("partner")))
-    met = keys.join(partner, ["band", "key"]).where(F.col("doc_id") != F.col("partner"))
+def shared_places(sketched: DataFrame) -> DataFrame:
+    """``band, key, doc_id, others``: the buckets that hold several documents, a row for each of these."""
+    keys = band_keys(sketched)
+    shared = keys.groupBy("band", "key").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
+    return keys.join(shared, ["band", "key"])
+
+
+def unsettled(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """The places in buckets whose documents are not all in one group, with the ``group`` of each document."""
+    labelled = (places.drop("group").join(groups, "doc_id", "left")
+                .withColumn("group", F.coalesce("group", "doc_id")))
+    mixed_buckets = (labelled.groupBy("band", "key").agg(F.min("group").alias("_least"), F.max("group").alias("_most"))
+                     .where("_least < _most").select("band", "key"))
+    return labelled.join(mixed_buckets, ["band", "key"])
+
+
+def chosen_partners(places: DataFrame, turn: int) -> DataFrame:
+    """``band, key, partner, partner_group``: at least one document of each bucket, those that meet most others first."""
+    part = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(MORE_PARTNERS ** turn))
+    return (places.groupBy("band", "key", part.alias("_part")).agg(F.max(F.struct("met", "doc_id", "group")).alias("_first"))
+            .select("band", "key", F.col("_first.doc_id").alias("partner"), F.col("_first.group").alias("partner_group")))
+
+
+def candidate_pairs(places: DataFrame, partners: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` with ``a < b`` of a document and a partner of its bucket that is in another group."""
+    met = places.join(partners, ["band", "key"]).where(F.col("group") != F.col("partner_group"))
     return met.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct()
 
 
@@ -193,28 +217,43 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack:
     distinct = sets.select(F.col("first_id").alias("doc_id"), "n_shingles", "registers")
     sides = [distinct.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
                              F.col("registers").alias(f"registers_{x}")) for x in "ab"]
-    pairs = stored(estimated(candidate_pairs(distinct).join(sides[0], "a").join(sides[1], "b"))
-                   .where(F.col("estimate") >= percent / 100 - slack), "pairs")
-
-    either = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    involved = stored(either, "involved")
-    if involved.count() <= broadcast_ids:
-        involved = F.broadcast(involved)
-    involved_texts = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    closest = (pairs.select("a", "b", "estimate", F.col("a").alias("doc_id"))
-               .unionByName(pairs.select("a", "b", "estimate", F.col("b").alias("doc_id")))
-               .groupBy("doc_id").agg(F.max(F.struct("estimate", -F.col("a"), -F.col("b"))).alias("_best"))
-               .select((-F.col("_best.col2")).alias("a"), (-F.col("_best.col3")).alias("b")).distinct())
-    links = stored(verified(closest, involved_texts, words, percent), "links")
-    groups = _components(links)
-    apart = (pairs.select("a", "b").join(groups.select(F.col("doc_id").alias("a"), F.col("group").alias("_a")), "a", "left")
-             .join(groups.select(F.col("doc_id").alias("b"), F.col("group").alias("_b")), "b", "left")
-             .where(F.coalesce("_a", "a") != F.coalesce("_b", "b"))
-             .join(closest, ["a", "b"], "left_anti"))
-    more = stored(verified(apart, involved_texts, words, percent), "more-links")
-    if more.limit(1).count():
-        groups = _components(links.unionByName(more))
-    groups = stored(groups, "groups")
+    places = stored(shared_places(distinct), "places")
+    places = places.drop("others").join(places.groupBy("doc_id").agg(F.sum("others").alias("met")), "doc_id")
+    groups = spark.createDataFrame([], "doc_id long, group long")
+    compared = spark.createDataFrame([], "a long, b long")
+    for turn in count():
+        places = stored(unsettled(places, groups), f"places-{turn}")
+        if places.isEmpty():
+            break
+        partners = stored(chosen_partners(places, turn), f"partners-{turn}")
+        fresh = candidate_pairs(places, partners).join(compared, ["a", "b"], "left_anti")
+        pairs = stored(estimated(fresh.join(sides[0], "a").join(sides[1], "b"))
+                       .where(F.col("estimate") >= percent / 100 - slack), f"pairs-{turn}")
+        # Partners have now met everyone in their bucket.
+        places = places.join(partners.select("band", "key", F.col("partner").alias("doc_id")), ["band", "key", "doc_id"], "left_anti")
+        if pairs.isEmpty():
+            continue
+        compared = compared.unionByName(pairs.select("a", "b"))
+
+        either = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+        involved = stored(either, f"involved-{turn}")
+        if involved.count() <= broadcast_ids:
+            involved = F.broadcast(involved)
+        involved_texts = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"texts-{turn}")
+        closest = (pairs.select("a", "b", "estimate", F.col("a").alias("doc_id"))
+                   .unionByName(pairs.select("a", "b", "estimate", F.col("b").alias("doc_id")))
+                   .groupBy("doc_id").agg(F.max(F.struct("estimate", -F.col("a"), -F.col("b"))).alias("_best"))
+                   .select((-F.col("_best.col2")).alias("a"), (-F.col("_best.col3")).alias("b")).distinct())
+        links = stored(verified(closest, involved_texts, words, percent), f"links-{turn}")
+        if not links.isEmpty():
+            groups = stored(_components(links, groups), f"groups-{turn}")
+        apart = (pairs.select("a", "b").join(groups.select(F.col("doc_id").alias("a"), F.col("group").alias("_a")), "a", "left")
+                 .join(groups.select(F.col("doc_id").alias("b"), F.col("group").alias("_b")), "b", "left")
+                 .where(F.coalesce("_a", "a") != F.coalesce("_b", "b"))
+                 .join(closest, ["a", "b"], "left_anti"))
+        more = stored(verified(apart, involved_texts, words, percent), f"more-links-{turn}")
+        if not more.isEmpty():
+            groups = stored(_components(more, groups), f"more-groups-{turn}")
     member = sets.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         *same, F.coalesce("group", "first_id").alias("_component"))
     return (sketched.select("doc_id", *same).join(member, same, "left")
@@ -222,8 +261,10 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack:
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """``doc_id, group`` of every linked document: the smallest id of its connected group."""
+def _components(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, group`` of every linked document: the smallest id of its group after the new links join ``groups``."""
+    known = groups.where(F.col("doc_id") != F.col("group")).select(F.col("doc_id").alias("a"), F.col("group").alias("b"))
+    links = links.unionByName(known)
     edges = links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     nodes = edges.select(F.col("hi").alias("node")).unionByName(edges.select(F.col("lo").alias("node"))).distinct()
     return connected_components(nodes, edges).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))

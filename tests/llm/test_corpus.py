@@ -50,6 +50,22 @@ def test_near_groups_match_all_pairs(documents):
     assert len(set(group.values())) < len(group) - 20
 
 
+def test_edited_copies_are_grouped_with_their_original(spark):
+    """Copies are over 80% like their original, but less like each other; a second original shares much of the first."""
+    def edited(text: list[str], name: str, changes: int) -> list[str]:
+        places = set(random.sample(range(1, 199, 2), changes))
+        return [f"{name}x{k}" if k in places else word for k, word in enumerate(text)]
+
+    first = [f"w{k}" for k in range(200)]
+    random.seed(8)
+    second = edited(first, "second", 17)
+    rows = [(5000, first), *((i, edited(first, f"c{i}", 10)) for i in range(1000))]
+    rows += [(6000, second), *((i, edited(second, f"c{i}", 10)) for i in range(2000, 2040))]
+    table = spark.createDataFrame([(i, " ".join(text), "") for i, text in rows], SCHEMA)
+    found = {r["doc_id"]: r["component_id"] for r in near.near_groups(table, words=2).collect()}
+    assert found == {i: 2000 if 2000 <= i < 2040 or i == 6000 else 0 for i, _ in rows}
+
+
 def test_exact_copies_match_grouping(documents):
     rows = [(r["doc_id"], re.sub(r"[\x20\x09-\x0D]+", " ", r["text"] or "")) for r in documents.collect()]
     groups = collections.defaultdict(list)
