@@ -199,8 +199,8 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack:
     ``component_id`` is the smallest id reachable over links. A text with fewer
     words is one shingle; one without words is linked with nothing. Pairs are
     verified when their estimate is at most ``slack`` below the threshold,
-    five standard deviations. Documents without an id are left out, and rows that
-    repeat an id are taken for one document.
+    five standard deviations. Documents without an id are in no group and are kept;
+    rows that repeat an id are taken for one document.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near-copies")
@@ -256,9 +256,13 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack:
             groups = stored(_components(more, groups), f"more-groups-{turn}")
     member = sets.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         *same, F.coalesce("group", "first_id").alias("_component"))
-    return (sketched.select("doc_id", *same).join(member, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    found = (sketched.select("doc_id", *same).join(member, same, "left")
+             .select("doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"))
+             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    nameless = documents.where(F.col("doc_id").cast("long").isNull()).select(F.lit(0).alias("doc_id"), "text")
+    none = F.lit(None).cast("long")
+    return found.unionByName(sketches(nameless, words).select(
+        none.alias("doc_id"), "n_shingles", none.alias("component_id"), F.lit(True).alias("kept")))
 
 
 def _components(links: DataFrame, groups: DataFrame) -> DataFrame:

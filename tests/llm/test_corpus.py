@@ -45,8 +45,10 @@ def test_near_groups_match_all_pairs(documents):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near.near_groups(documents, words=2).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
+    rows = near.near_groups(documents, words=2).collect()
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows}
+    assert found == {i: (len(s), group[i]) for i, s in sets.items()} | {None: (1, None)}
+    assert len(rows) == documents.count() and all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
     assert len(set(group.values())) < len(group) - 20
 
 
