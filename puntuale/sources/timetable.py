@@ -130,7 +130,7 @@ def read_schedule_archive(spark: SparkSession, path: str, tables: tuple[str, ...
         raise FileNotFoundError(path)
     checkpoint_root(spark)
     records = (spark.read.format("binaryFile").load(path).select("content")
-               .mapInPandas(_record_expander(tables), _RECORDS)).checkpoint(eager=True)
+               .mapInPandas(_record_expander(tables), _RECORDS)).repartition("table_name", "line").checkpoint(eager=True)
     headers = {r.table_name: r.fields for r in records.where(F.col("line") == 0).select("table_name", "fields")
                .collect()}
     result: dict[str, DataFrame] = {}

@@ -100,3 +100,21 @@ def test_archive_load_skips_absent_members_and_fails_without_archive(spark, scra
     assert not os.path.exists(f"{scratch}/tables/trips")
     with pytest.raises(FileNotFoundError):
         load_timetable(spark, f"{scratch}/missing.zip", f"{scratch}/other")
+
+
+def test_archive_records_are_spread_over_partitions(spark, scratch):
+    import zipfile
+
+    from puntuale.sources.timetable import read_schedule_archive
+
+    with zipfile.ZipFile(f"{scratch}/timetable.zip", "w") as archive:
+        archive.writestr("routes.txt", "route_id,route_type\n" + "".join(f"r{i},3\n" for i in range(500)))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        routes = read_schedule_archive(spark, f"{scratch}/timetable.zip")["routes"]
+        assert routes.count() == 500
+        assert routes.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).filter(bool).count() > 1
+    finally:
+        spark.conf.set(setting, before)
