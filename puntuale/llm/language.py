@@ -3,19 +3,26 @@
 Text is lower-cased and everything but letters becomes a single space. A run
 of four characters is packed into a 64-bit key, 16 bits each, so contexts and
 lower orders are bit fields of the key. The runs are counted over all training
-documents; the most frequent ones make the models, kept as sorted arrays of
-keys with their log probabilities in every language. The language with the
+documents, and every run is part of its language's model. The models are sorted
+arrays in files that each machine maps into memory, so that they may grow with
+the documents beyond what a process holds. The language with the
 lowest cross-entropy per character wins; it is accepted if that entropy is no
 higher than nearly all texts of that language show.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
+import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +64,6 @@ class GramReader:
         return keys[real].view(np.int64), np.bincount(owner[real], minlength=len(texts))
 
 
-def _counts(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, weights, minlength=len(found))
-
-
 def _at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.zeros(len(wanted))
@@ -69,54 +71,45 @@ def _at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[place] == wanted, values[place], 0.0)
 
 
-class CharacterModel:
-    """An interpolated Kneser-Ney model over keys of one language."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        keys = keys.view(np.uint64)
-        order = np.argsort(keys)
-        grams, amounts = keys[order], counts[order].astype(float)
-        self.levels = []
-        for n in range(ORDER, 0, -1):
-            contexts, totals = _counts(grams >> np.uint64(16), amounts)
-            _, kinds = _counts(grams >> np.uint64(16))
-            self.levels.append((n, grams, np.maximum(amounts - DISCOUNT, 0), contexts, totals, DISCOUNT * kinds))
-            if n > 1:
-                # A shorter run counts once for each character seen before it.
-                grams, amounts = _counts(grams & np.uint64((1 << 16 * (n - 1)) - 1))
-        self.uniform = 1 / (len(grams) + 1)
-
-    def log_probability(self, keys: np.ndarray) -> np.ndarray:
-        """Log probability of each key's last character after the first three."""
-        keys = keys.view(np.uint64)
-        value = np.full(len(keys), self.uniform)
-        for n, grams, amounts, contexts, totals, spare in reversed(self.levels):
-            wanted = keys & np.uint64((1 << 16 * n) - 1) if n < 4 else keys
-            total = _at(contexts, totals, wanted >> np.uint64(16))
-            seen = total > 0
-            mixed = (_at(grams, amounts, wanted) + _at(contexts, spare, wanted >> np.uint64(16)) * value) / np.where(seen, total, 1)
-            value = np.where(seen, mixed, value)
-        return np.log(value)
+#: The arrays of the models: runs and their discounted shares, contexts and the weight of the next shorter run.
+ARRAYS = {"grams": "<i8", "shares": "<f8", "contexts": "<i8", "weights": "<f8"}
+
+
+@cache
+def _mapped(name: str, kind: str) -> np.ndarray:
+    return np.memmap(SparkFiles.get(f"{name}-{kind}"), dtype=ARRAYS[kind], mode="r")
 
 
 @dataclass
 class LanguageModels:
-    """The languages, their models, the log probabilities of all known keys, and the accepted entropies."""
+    """Interpolated Kneser-Ney models: the languages, where their arrays are, and the accepted entropies.
+
+    ``spans`` has, by language and length of the runs, the first and last place
+    in the arrays of runs, and then in those of contexts.
+    """
 
     names: list[str]
-    models: list[CharacterModel]
-    keys: np.ndarray
-    table: np.ndarray
+    file: str
+    spans: dict[tuple[str, int], list[int]]
     limits: np.ndarray
 
+    def log_probability(self, name: str, keys: np.ndarray) -> np.ndarray:
+        """Log probability in a language of each key's last character after the first three."""
+        grams, shares, contexts, weights = (_mapped(self.file, kind) for kind in ARRAYS)
+        first, last, *_ = self.spans[name, 1]
+        value = np.full(len(keys), 1 / (last - first + 1))
+        for n in range(1, ORDER + 1):
+            first, last, first_context, last_context = self.spans[name, n]
+            wanted = keys & np.int64((1 << 16 * n) - 1) if n < ORDER else keys
+            weight = _at(contexts[first_context:last_context], weights[first_context:last_context], wanted >> 16)
+            value = np.where(weight > 0, _at(grams[first:last], shares[first:last], wanted) + weight * value, value)
+        return np.log(value)
+
     def entropies(self, texts: list[str], reader: GramReader) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text in each language, and the number of characters."""
         keys, sizes = reader.keys(texts)
-        codes, found = pd.factorize(keys)
-        at = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
-        values = self.table[at]
-        new = self.keys[at] != found
-        values[new] = np.column_stack([m.log_probability(found[new]) for m in self.models])
+        codes, found = pd.factorize(keys, sort=True)
+        values = np.column_stack([self.log_probability(name, found) for name in self.names])
         sums = np.vstack([np.zeros((1, len(self.names))), np.cumsum(values[codes], axis=0, dtype=np.float64)])
         ends = np.cumsum(sizes)
         return -(sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)[:, None], sizes
@@ -137,28 +130,59 @@ def count_grams(documents: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("amount").alias("amount")))
 
 
-def fit(documents: DataFrame, max_grams: int = 500_000, sample_texts: int = 2000,
-        max_chars: int = 20_000) -> LanguageModels | None:
-    """Models of every language in ``documents``, from counts over all of its texts.
+def model_arrays(counted: DataFrame) -> DataFrame:
+    """The arrays of all models in pieces, in the order of language, length of the runs, and key."""
+    runs = counted.select("lang", F.lit(ORDER).alias("n"), "gram", "amount")
+    levels = runs
+    for n in range(ORDER - 1, 0, -1):
+        # A shorter run counts once for each character seen before it.
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * n) - 1)).alias("gram")
+        runs = (runs.select("lang", shorter).groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("amount"))
+                .select("lang", F.lit(n).alias("n"), "gram", "amount"))
+        levels = levels.unionByName(runs)
 
-    The ``max_grams`` runs that make up the largest share of their language are
-    kept. The accepted entropies come from up to ``sample_texts`` texts of at
-    most ``max_chars`` characters. None if no document has text and language.
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(frames)
+        if not parts:
+            return
+        for (lang, n), rows in pd.concat(parts).sort_values(["lang", "n", "gram"]).groupby(["lang", "n"]):
+            grams, amounts = rows["gram"].to_numpy(dtype="<i8"), rows["amount"].to_numpy(dtype=float)
+            contexts, at, kinds = np.unique(grams >> 16, return_inverse=True, return_counts=True)
+            totals = np.bincount(at, amounts)
+            arrays = (grams, np.maximum(amounts - DISCOUNT, 0) / totals[at], contexts, DISCOUNT * kinds / totals)
+            yield pd.DataFrame({"lang": [lang], "n": [n], **{k: [v.tobytes()] for k, v in zip(ARRAYS, arrays)}})
+
+    # All runs of a context are in one partition.
+    return (levels.repartitionByRange("lang", "n", F.shiftright("gram", 16))
+            .mapInPandas(run, "lang string, n int, " + ", ".join(f"{k} binary" for k in ARRAYS)))
+
+
+def fit(documents: DataFrame, sample_texts: int = 2000, max_chars: int = 20_000) -> LanguageModels | None:
+    """Models of every language in ``documents``, from all runs of all of its texts.
+
+    The accepted entropies come from up to ``sample_texts`` texts of at most
+    ``max_chars`` characters. None if no document has text and language.
     """
-    counted = count_grams(documents)
-    counted = counted.persist()
-    totals = counted.groupBy("lang").agg(F.sum("amount").alias("total"))
-    top = (counted.join(F.broadcast(totals), "lang").orderBy(F.desc(F.col("amount") / F.col("total")), "lang", "gram")
-           .limit(max_grams).select("lang", "gram", "amount").toPandas())
+    folder, name = tempfile.mkdtemp(prefix="puntuale-languages-"), f"languages-{uuid.uuid4().hex}"
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    counted = count_grams(documents).persist()
+    spans: dict[tuple[str, int], list[int]] = {}
+    files = {kind: open(f"{folder}/{name}-{kind}", "wb") for kind in ARRAYS}
+    for piece in model_arrays(counted).toLocalIterator():
+        start = [files[kind].tell() // 8 for kind in ("grams", "contexts")]
+        for kind, file in files.items():
+            file.write(piece[kind])
+        span = spans.setdefault((piece["lang"], piece["n"]), [start[0], 0, start[1], 0])
+        span[1], span[3] = (files[kind].tell() // 8 for kind in ("grams", "contexts"))
+    for file in files.values():
+        file.close()
     counted.unpersist()
-    if top.empty:
+    if not spans:
         return None
-    names = sorted(top["lang"].unique())
-    models = [CharacterModel(g["gram"].to_numpy(dtype=np.int64), g["amount"].to_numpy())
-              for g in (top[top["lang"] == name] for name in names)]
-    keys = np.unique(top["gram"].to_numpy(dtype=np.int64))
-    table = np.column_stack([m.log_probability(keys) for m in models]).astype(np.float32)
-    fitted = LanguageModels(names, models, keys, table, np.full(len(names), np.inf))
+    for kind in ARRAYS:
+        documents.sparkSession.sparkContext.addFile(f"{folder}/{name}-{kind}")
+    names = sorted({lang for lang, _ in spans})
+    fitted = LanguageModels(names, name, spans, np.full(len(names), np.inf))
     # Only ids are sorted, so that no task sends more texts than the sample has.
     usable = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (F.length("text") <= max_chars))
     chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
@@ -167,8 +191,8 @@ def fit(documents: DataFrame, max_grams: int = 500_000, sample_texts: int = 2000
     found = [fitted.entropies(part, reader)[0] for part in batches(sample["text"])]
     if found:
         own = np.vstack(found)
-        for k, name in enumerate(names):
-            mine = own[(sample["lang"] == name).to_numpy(), k]
+        for k, lang in enumerate(names):
+            mine = own[(sample["lang"] == lang).to_numpy(), k]
             if len(mine):
                 fitted.limits[k] = np.quantile(mine, 0.995) * 1.05
     return fitted

@@ -157,6 +157,19 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, data_dir):
     assert held_out_accuracy(languages, documents, "lang") > 0.98
 
 
+def test_language_models_keep_every_run(spark):
+    """Random letters, made up for the test: nearly every run of four is new."""
+    letters = np.random.default_rng(2).integers(0x4E00, 0x9FA5, (40, 15_000))
+    rows = [(i, "".join(map(chr, line)), "many") for i, line in enumerate(letters)] + [(100, "abab", "few")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.fit(table)
+    distinct = np.unique(language.GramReader().keys([text for _, text, lang in rows if lang == "many"])[0])
+    first, last, *_ = models.spans["many", 4]
+    assert last - first == len(distinct) > 500_000
+    every = np.array([ord(c) for c in "ab "] + [0x3042], dtype=np.int64) + (32 << 32 | ord("a") << 16)
+    assert np.isclose(np.exp(models.log_probability("few", every)).sum(), 1)
+
+
 def test_models_without_training_data_and_empty_tables(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.fit(documents, labels) is None and toxicity.fit(documents, labels) is None
