@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puntuale.llm import bpe, exact, html_text, language, mixing, near, neighbours, quality, repeats, toxicity
+from puntuale.llm import (bpe, exact, html_text, language, line_rules, mixing, near, neighbours, quality, repeats,
+                          toxicity)
 from puntuale.llm.sampling import fold
 from puntuale.sources.tables import read_table
 
@@ -88,3 +89,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = bpe.read_vocabulary(spark, vocabulary_path())
     return documents.select("doc_id", bpe.encode("text", vocabulary, digests_only=True).alias("_encoded")).select(
         "doc_id", "_encoded.*")
+
+
+def line_frequency_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of each document, and whether enough is left of it without its source's recurring lines."""
+    return line_rules.judge_documents(read_table(spark, root, "documents")).drop("frequent_lines")
