@@ -283,7 +283,8 @@ def links_between_groups(blocks: DataFrame, percent: int, least: float) -> DataF
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
 
 
-def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack: float = 0.2) -> DataFrame:
+def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack: float = 0.2,
+                broadcast_ids: int = 2_000_000) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` and ``kept``.
 
     Two documents are linked when the intersection of their sets of distinct
@@ -292,7 +293,8 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack:
     words is one shingle; one without words is linked with nothing. Pairs are
     confirmed when their estimate is at most ``slack`` below the threshold,
     five standard deviations. Documents without an id are in no group and are kept;
-    rows that repeat an id are taken for one document.
+    rows that repeat an id are taken for one document. Up to ``broadcast_ids`` ids
+    are sent to the texts they select; beyond that, the texts are shuffled.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near-copies")
@@ -301,6 +303,12 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def sets_of(ids: DataFrame, name: str) -> DataFrame:
+        chosen = stored(ids.distinct(), f"{name}-ids")
+        if chosen.count() <= broadcast_ids:
+            chosen = F.broadcast(chosen)
+        return stored(full_sets(texts.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), f"{name}-sets")
+
     least = percent / 100 - slack
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = stored(sketches(texts, words), "sketches")
@@ -313,14 +321,13 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, slack:
     sides = [distinct.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
                              F.col("registers").alias(f"registers_{x}")) for x in "ab"]
     pairs = stored(likely(pairs_with_hubs(places, percent).join(sides[0], "a").join(sides[1], "b"), least), "pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    paired_sets = full_sets(texts.join(paired, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words)
-    links = stored(confirmed(pairs, stored(paired_sets, "paired-sets"), percent), "links")
+    paired_sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "paired")
+    links = stored(confirmed(pairs, paired_sets, percent), "links")
     groups = stored(_components(links), "groups")
 
     blocks = stored(blocks_of(places, groups), "blocks")
-    met_texts = texts.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    filled = blocks.join(full_sets(met_texts, words), "doc_id").join(distinct.select("doc_id", "registers"), "doc_id")
+    filled = blocks.join(sets_of(blocks.select("doc_id"), "met"), "doc_id").join(
+        distinct.select("doc_id", "registers"), "doc_id")
     more = stored(links_between_groups(filled, percent, least), "more-links")
     if not more.isEmpty():
         groups = stored(_components(links.unionByName(more)), "all-groups")
