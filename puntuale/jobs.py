@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puntuale.operators import analytics as A
+from puntuale.operators import connections as C
 from puntuale.operators import feed_health as H
+from puntuale.operators import fleet as FT
 from puntuale.operators import flatten as FL
 from puntuale.operators import graph as G
 from puntuale.operators import models as ML
@@ -21,6 +23,7 @@ from puntuale.operators import reports as R
 from puntuale.operators import service_day as SD
 from puntuale.operators import staging as ST
 from puntuale.operators import timetable as TT
+from puntuale.operators import timetable_checks as TC
 from puntuale.plans import ingest as IN
 from puntuale.plans import mart as M
 from puntuale.plans import merge as MG
@@ -304,6 +307,12 @@ def approx_distinct_vehicles_per_day(spark: SparkSession, root: str) -> DataFram
     return H.approx_distinct_vehicles_per_day(read_table(spark, root, "vehicle_positions"))
 
 
+def fleet_size_by_period(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_folder(spark, 'fleet-size')}/daily_summaries"
+    FT.daily_fleet_summaries(read_table(spark, root, "vehicle_positions")).write.parquet(path)
+    return FT.fleet_size_by_period(spark.read.parquet(path))
+
+
 # Timetable -------------------------------------------------------------------------------------
 
 def duplicate_timetable_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -324,6 +333,11 @@ def route_stop_overlap(spark: SparkSession, root: str) -> DataFrame:
     return TT.route_stop_overlap(read_table(spark, root, "trips"), read_table(spark, root, "stop_times"))
 
 
+def timetable_validation(spark: SparkSession, root: str) -> DataFrame:
+    return TC.timetable_validation(*(read_table(spark, root, name) for name in (
+        "stop_times", "trips", "routes", "stops", "calendar_dates")))
+
+
 # Snapshot documents ----------------------------------------------------------------------------
 
 def _members(spark: SparkSession, root: str, entity: str | None = None) -> DataFrame:
@@ -575,3 +589,7 @@ def arrival_prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_retiming_advice(spark: SparkSession, root: str) -> DataFrame:
     return A.trip_retiming_advice(_weighted(spark, root))
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    return C.missed_connections(P.latest_stop_reports(_staged_trip_updates(spark, root)))

@@ -1,4 +1,4 @@
-"""Ingestion of snapshot archives into flat monthly Parquet folders, and their registration as tables.
+"""Ingestion of snapshots into flat monthly Parquet folders, and their registration as tables.
 
 Output layout under ``out_root``:
 
@@ -7,25 +7,31 @@ Output layout under ``out_root``:
 
 Every write replaces only the months it converts (dynamic partition
 overwrite), so a rerun is idempotent and other months are untouched. A month
-that no longer gives any rows is emptied.
+that no longer gives any rows is emptied last. Snapshots are parsed once, before
+anything is replaced: a run that fails on its input leaves the stored months as they were.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from puntuale.operators import flatten as FL
-from puntuale.plans.storage import empty_partitions
+from puntuale.plans.storage import empty_partitions, list_children, remove_own_folder
 from puntuale.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
+from puntuale.session import run_folder
 from puntuale.sources import feed as FD
+from puntuale.sources.snapshots import read_snapshots
 
 ENTITIES = (FD.TRIP_UPDATE_ENTITY, FD.VEHICLE_POSITION_ENTITY)
 QUARANTINE = T.StructType([T.StructField(n, T.StringType(), True)
                            for n in ("archive", "member_path", "reason", "body", "month")])
+AUDIT = "entity string, month string, members bigint, bad_members bigint, quarantined bigint, rows bigint"
 _FLATTEN = {FD.TRIP_UPDATE_ENTITY: FL.flatten_trip_updates, FD.VEHICLE_POSITION_ENTITY: FL.flatten_vehicle_positions}
 _SCHEMA = {FD.TRIP_UPDATE_ENTITY: TRIP_UPDATES, FD.VEHICLE_POSITION_ENTITY: VEHICLE_POSITIONS}
 
@@ -61,35 +67,60 @@ def read_flat(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
     return spark.read.schema(with_month(_SCHEMA[entity])).parquet(f"{out_root}/{entity}")
 
 
-def ingest_entity(spark: SparkSession, feed_files: DataFrame, entity: str, out_root: str,
-                  months: Sequence[str] | None = None) -> DataFrame:
-    """Convert one entity's archives (optionally only ``months``) and return the per-month audit.
+def convert_members(spark: SparkSession, members: DataFrame, entity: str, out_root: str,
+                    months: Sequence[str] = ()) -> DataFrame:
+    """Write the flat rows and the quarantine of ``members`` by month, and return the audit per month.
 
-    Audit columns: entity, month, members (distinct member paths),
-    bad_members (bodies that are not one JSON object), quarantined (members
-    set aside for any reason) and rows (flat rows written).
+    ``months`` names further months to replace although they may have no members.
+    Audit columns: entity, month, members, bad_members (bodies that are not one
+    JSON object), quarantined (members set aside for any reason) and rows (flat rows).
     """
+    stored = f"{run_folder(spark, 'parsed-snapshots')}/{entity}"
+    parsed = FD.parse_members(members.withColumn("month", FD.archive_month()))
+    parsed = parsed.withColumn("reason", FD.quarantine_reason(parsed))
+    parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).write.parquet(stored)
+    parsed = spark.read.parquet(stored)
+
+    _dynamic_write(_FLATTEN[entity](parsed, "month"), f"{out_root}/{entity}")
+    _dynamic_write(parsed.where(F.col("reason").isNotNull()).select(QUARANTINE.fieldNames()),
+                   f"{out_root}/quarantine/{entity}")
+    bad = F.col("reason").isNotNull()
+    audit = FL.member_yield(parsed, "month", "reason").groupBy("month").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(~F.col("parsed")).alias("bad_members"),
+        F.count_if(bad).alias("quarantined"), F.sum("rows").alias("rows")).select(F.lit(entity).alias("entity"), "*").collect()
+    converted = {*months, *(r.month for r in audit)}
+    empty_partitions(spark, f"{out_root}/{entity}", "month", converted - {r.month for r in audit if r.rows},
+                     with_month(_SCHEMA[entity]))
+    empty_partitions(spark, f"{out_root}/quarantine/{entity}", "month",
+                     converted - {r.month for r in audit if r.quarantined}, QUARANTINE)
+    remove_own_folder(spark, stored)
+    return spark.createDataFrame(audit, AUDIT)
+
+
+def ingest_entity(spark: SparkSession, feed_files: DataFrame, entity: str, out_root: str,
+                  months: Sequence[str] | None = None) -> DataFrame:
+    """Convert one entity's archives (optionally only ``months``) and return the audit of :func:`convert_members`."""
     files = feed_files.where(F.col("archive").startswith(f"{entity}_"))
     if months is not None:
         files = files.where(F.col("archive").isin([FD.archive_name(entity, m) for m in months]))
-    members = FD.distinct_members(files).withColumn("month", FD.archive_month())
-    parsed = FD.parse_members(members)
-    converted = [r[0] for r in files.select(FD.archive_month().alias("month")).distinct().collect()]
-    empty_partitions(spark, f"{out_root}/{entity}", "month", converted, with_month(_SCHEMA[entity]))
-    empty_partitions(spark, f"{out_root}/quarantine/{entity}", "month", converted, QUARANTINE)
-    _dynamic_write(_FLATTEN[entity](parsed, "month"), f"{out_root}/{entity}")
-    quarantine = parsed.withColumn("reason", FD.quarantine_reason(parsed)).where(F.col("reason").isNotNull())
-    _dynamic_write(quarantine.select("archive", "member_path", "reason", "body", "month"),
-                   f"{out_root}/quarantine/{entity}")
-    per_month = parsed.groupBy("month").agg(
-        F.count(F.lit(1)).alias("members"), F.count_if(~F.col("parsed")).alias("bad_members"))
-    quarantined = (spark.read.schema(QUARANTINE).parquet(f"{out_root}/quarantine/{entity}").groupBy("month")
-                   .agg(F.count(F.lit(1)).alias("quarantined")))
-    written = read_flat(spark, out_root, entity).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
-    return (per_month.join(quarantined, "month", "left").join(written, "month", "left")
-            .select(F.lit(entity).alias("entity"), "month", "members", "bad_members",
-                    F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
-                    F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    return convert_members(spark, FD.distinct_members(files), entity, out_root)
+
+
+def ingest_snapshot_folder(spark: SparkSession, root: str, out_root: str,
+                           entities: Sequence[str] = ENTITIES) -> DataFrame:
+    """Convert the extracted snapshots below ``{root}/{entity}_{YYYY-MM}/`` and return the audit per entity and month.
+
+    Every month with a folder is replaced, also when its folder holds no
+    snapshots any more. Files that are not one JSON object, empty ones included,
+    go to the quarantine.
+    """
+    audits = []
+    for entity in entities:
+        folders = [name for name in list_children(spark, root) if re.fullmatch(rf"{entity}_\d{{4}}-\d{{2}}", name)]
+        if folders:
+            members = read_snapshots(spark, [f"{root}/{name}" for name in folders])
+            audits.append(convert_members(spark, members, entity, out_root, [name[-7:] for name in folders]))
+    return reduce(DataFrame.unionByName, audits, spark.createDataFrame([], AUDIT))
 
 
 def backfill(spark: SparkSession, feed_files: DataFrame, out_root: str, first_month: str, last_month: str,

@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+# Spark's folder name for rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -41,9 +44,15 @@ def empty_partitions(spark: SparkSession, path: str, partition: str, values: Ite
 
     A dynamic overwrite leaves a partition as it is when the new result has no
     rows for it, so partitions that a job converts anew and that may have become
-    empty go through here. Values that are not stored are skipped.
+    empty go through here. Values that are not stored are skipped; None stands for the partition of NULL.
     """
     stored = set(list_children(spark, path))
     columns = T.StructType([field for field in schema.fields if field.name != partition])
-    for folder in sorted({f"{partition}={value}" for value in values} & stored):
+    for folder in sorted({f"{partition}={NULL_PARTITION if value is None else value}" for value in values} & stored):
         spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote in this run and no longer needs."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -14,7 +14,9 @@ resolves key case and reads the explicit schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,15 +72,43 @@ def read_snapshot_archives(spark: SparkSession, paths: list[str], partitions: in
     return members.repartition(n)
 
 
-def read_snapshots(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
-    """Members of a ``dt=*/hour=*/*.json`` folder tree, each file read whole as one document.
+def _as_rows(spark: SparkSession, texts) -> DataFrame:
+    """The strings of a JVM array as column ``value``, without a trip through Python for each."""
+    gateway, jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
+    objects = gateway.new_array(jvm.java.lang.Object, len(texts))
+    jvm.java.lang.System.arraycopy(texts, 0, objects, 0, len(texts))
+    rows = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(objects), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark)
+
+
+def _member_columns(path: str, archive: str | None) -> list[Column]:
+    """``archive`` and ``member_path`` of a file; the archive is named like the folder above ``dt=`` unless given."""
+    parts = r"([^/]+)/(dt=[^/]+/hour=[^/]+/[^/]+\.json)$"
+    return [(F.regexp_extract(path, parts, 1) if archive is None else F.lit(archive)).alias("archive"),
+            F.regexp_extract(path, parts, 2).alias("member_path")]
+
+
+def read_snapshots(spark: SparkSession, roots: str | list[str], archive: str | None = None) -> DataFrame:
+    """Members of ``dt=*/hour=*/*.json`` folder trees, each file read whole as one document; other files are ignored.
 
-    ``archive`` names the source in the output (defaults to the root folder's name).
+    ``archive`` names the source in the output (defaults to the name of each file's
+    root folder). Spark's readers pass over files without content, so these are
+    taken from the file listing and get an empty body.
     """
-    label = archive or root.rstrip("/").rsplit("/", 1)[-1]
-    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-             .text(root, wholetext=True))
-    path = F.col("_metadata.file_path")
-    return files.select(F.lit(label).alias("archive"),
-                        F.regexp_extract(path, r"(dt=\d{4}-\d{2}-\d{2}/hour=\d{1,2}/[^/]+)$", 1).alias("member_path"),
-                        F.col("value").alias("body"))
+    roots = [root.rstrip("/") for root in ([roots] if isinstance(roots, str) else roots)]
+    below_root = F.col("path").rlike("(" + "|".join(re.escape(root.rsplit("/", 1)[-1]) for root in roots)
+                                     + r")/dt=[^/]+/hour=[^/]+/[^/]+\.json$")
+
+    def reader(source: str):
+        return spark.read.format(source).option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+
+    texts = reader("text").option("wholetext", True).load(roots).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    files = reader("binaryFile").load(roots)
+    listed = _as_rows(spark, files._jdf.inputFiles())
+    # Listed paths are percent-encoded, where a plus sign stands for itself.
+    listed = listed.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+    named = _member_columns("path", archive)
+    empty = listed.where(below_root).select(*named).join(
+        files.where(below_root).select(*named), ["archive", "member_path"], "left_anti")
+    return texts.where(below_root).select(*named, "body").unionByName(empty.withColumn("body", F.lit("")))

@@ -106,7 +106,8 @@ def _record_expander(tables: tuple[str, ...], chunk: int = 50_000):
                         with archive.open(info) as raw:
                             text = _io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
                             rows = []
-                            for i, record in enumerate(_csv.reader(text)):
+                            # A blank line is an empty record, not a row.
+                            for i, record in enumerate(filter(None, _csv.reader(text))):
                                 rows.append((table, i, record))
                                 if len(rows) >= chunk:
                                     yield _pd.DataFrame(rows, columns=["table_name", "line", "fields"])
@@ -144,7 +145,8 @@ def read_schedule_archive(spark: SparkSession, path: str, tables: tuple[str, ...
             names, types = [h.strip() for h in header], NUMERIC_COLUMNS.get(table, {})
         cols = []
         for i, name in enumerate(names):
-            value = F.when(F.col("fields")[i] != "", F.col("fields")[i])
+            field = F.get("fields", F.lit(i))
+            value = F.when(field != "", field)
             cols.append((value.cast(types[name]) if types.get(name, "string") != "string" else value).alias(name))
         result[table] = rows.select(*cols)
     return result

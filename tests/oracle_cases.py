@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from puntuale import jobs
-from puntuale.operators import (analytics, feed_health, punctuality, quality, reports, service_day, staging,
-                                timetable)
+from puntuale.operators import (analytics, connections, feed_health, punctuality, quality, reports, service_day, staging,
+                                timetable, timetable_checks)
 
 CASES = {
     "stage_trip_updates": (jobs.stage_trip_updates, staging.STAGE_TRIP_UPDATES_SQL),
@@ -66,6 +66,8 @@ CASES = {
     "scheduled_trips_per_day": (jobs.scheduled_trips_per_day, timetable.SCHEDULED_TRIPS_PER_DAY_SQL),
     "observed_vs_scheduled_trips": (jobs.observed_vs_scheduled_trips, timetable.OBSERVED_VS_SCHEDULED_TRIPS_SQL),
     "route_stop_overlap": (jobs.route_stop_overlap, timetable.ROUTE_STOP_OVERLAP_SQL),
+    "timetable_validation": (jobs.timetable_validation, timetable_checks.TIMETABLE_VALIDATION_SQL),
+    "missed_connections": (jobs.missed_connections, connections.MISSED_CONNECTIONS_SQL),
     "build_otp_mart": (jobs.build_otp_mart, punctuality.DAILY_ROUTE_OTP_SQL),
     "write_otp_mart": (jobs.write_otp_mart, punctuality.DAILY_ROUTE_OTP_SQL),
     "full_refresh_otp_mart": (jobs.full_refresh_otp_mart, punctuality.DAILY_ROUTE_OTP_SQL),
