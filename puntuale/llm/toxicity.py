@@ -1,7 +1,7 @@
 """Toxicity of texts: a bidirectional gated recurrent network with attention, over overlapping windows of words.
 
-A word enters as the sum of two learned vectors, one for the word and one for
-the characters it begins with, so that unseen forms of a known stem count too.
+A word enters as the sum of a learned vector of its own and the mean of those of
+its runs of three characters, so that misspelt and unseen forms count too.
 A window's states in both directions are pooled by attention into one score. A
 text is as toxic as its most toxic window, calibrated for the number of windows.
 
@@ -24,8 +24,9 @@ from puntuale.llm.sampling import fit_logistic, labelled_sample, sigmoid
 from puntuale.llm.words import WordHasher, batches, joined
 
 WINDOW, STEP = 32, 16
-STEM_BYTES = 4
 INPUTS, STATES = 8, 8
+# Share of the words that training shows by their characters alone, as if they were unknown.
+UNKNOWN = 0.3
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -57,18 +58,63 @@ class Vocabulary:
         return np.where(self.hashes[at] == hashes, at + 1, 0)
 
 
+@dataclass
+class Spellings:
+    """Character runs of distinct words, one word after the other; those of word ``i`` end before ``ends[i]``."""
+
+    runs: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def read(cls, words: list[bytes]) -> Spellings:
+        """Every three characters in a row of each word, with a space before and after it, as one integer each."""
+        codes = np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        runs = codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:]
+        # A run with a space in its middle would join two words.
+        return cls(runs[codes[1:-1] != 32], np.cumsum(np.diff(np.flatnonzero(codes == 32)) - 1))
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.ends, prepend=0)
+
+    def of(self, words: np.ndarray) -> Spellings:
+        """The spellings of these words only, in the given order."""
+        sizes = self.sizes[words]
+        ends = np.cumsum(sizes)
+        return Spellings(self.runs[np.arange(sizes.sum()) + np.repeat(self.ends[words] - ends, sizes)], ends)
+
+    def mean(self, vectors: np.ndarray) -> np.ndarray:
+        """Mean vector of each word's runs."""
+        if not len(self.ends):
+            return np.zeros((0, vectors.shape[1]), dtype=np.float32)
+        return np.add.reduceat(vectors[self.runs], self.ends - self.sizes) / self.sizes[:, None].astype(np.float32)
+
+
+@dataclass
+class Words:
+    """The words of some texts in order: the number of each, its place among the distinct ones, and their spellings."""
+
+    numbers: np.ndarray
+    places: np.ndarray
+    spellings: Spellings
+
+    def of(self, chosen: np.ndarray) -> Words:
+        kinds, places = np.unique(self.places[chosen], return_inverse=True)
+        return Words(self.numbers[chosen], places, self.spellings.of(kinds))
+
+
 class Network:
     """The weights by name, the forward pass, and the gradients of the loss."""
 
-    def __init__(self, word_odds: np.ndarray, stem_odds: np.ndarray, seed: int = 3):
+    def __init__(self, word_odds: np.ndarray, run_odds: np.ndarray, seed: int = 3):
         random = np.random.default_rng(seed)
 
         def normal(*shape: int, scale: float) -> np.ndarray:
             return (random.standard_normal(shape) * scale).astype(np.float32)
 
-        self.weights = {"words": normal(len(word_odds), INPUTS, scale=0.05), "stems": normal(len(stem_odds), INPUTS, scale=0.05)}
+        self.weights = {"words": normal(len(word_odds), INPUTS, scale=0.05), "runs": normal(len(run_odds), INPUTS, scale=0.05)}
         self.weights["words"][:, 0] = word_odds
-        self.weights["stems"][:, 0] = stem_odds
+        self.weights["runs"][:, 0] = run_odds
         for way in ("on", "back"):
             self.weights[f"{way}_in"] = normal(INPUTS, 3 * STATES, scale=0.4)
             self.weights[f"{way}_state"] = normal(STATES, 3 * STATES, scale=0.3)
@@ -76,9 +122,9 @@ class Network:
         self.weights |= {"attend": normal(2 * STATES, 1, scale=0.3), "out": normal(2 * STATES, 1, scale=0.3),
                          "offset": np.zeros(1, dtype=np.float32)}
 
-    def inputs(self, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    def inputs(self, words: Words) -> np.ndarray:
         """Vector of each word, and zeros for padding at the end."""
-        both = self.weights["words"][words] + self.weights["stems"][stems]
+        both = self.weights["words"][words.numbers] + words.spellings.mean(self.weights["runs"])[words.places]
         return np.concatenate([both, np.zeros((1, INPUTS), dtype=np.float32)])
 
     def _states(self, way: str, inputs: np.ndarray, places: np.ndarray, trace: list | None) -> np.ndarray:
@@ -109,9 +155,9 @@ class Network:
             trace.update(steps=steps, states=states, focus=focus, pooled=pooled)
         return (pooled @ self.weights["out"])[:, 0] + self.weights["offset"]
 
-    def gradients(self, words: np.ndarray, stems: np.ndarray, places: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, words: Words, places: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean logistic loss, one window per label."""
-        inputs, trace = self.inputs(words, stems), {}
+        inputs, trace = self.inputs(words), {}
         wrong = ((sigmoid(self.scores(inputs, places, trace)) - labels) / len(labels)).astype(np.float32)[:, None]
         states, focus, pooled = trace["states"], trace["focus"], trace["pooled"]
         found = {"out": pooled.T @ wrong, "offset": wrong.sum(axis=0)}
@@ -136,9 +182,13 @@ class Network:
                 carried = d_state * keep + d_h @ recurrent.T
             found |= {f"{way}_state": d_recurrent, f"{way}_in": inputs.T @ d_fed, f"{way}_bias": d_fed.sum(axis=0)}
             d_inputs += d_fed @ self.weights[f"{way}_in"].T
-        for name, numbers in (("words", words), ("stems", stems)):
+        sizes = words.spellings.sizes
+        d_spellings = np.zeros((len(sizes), INPUTS), dtype=np.float32)
+        np.add.at(d_spellings, words.places, d_inputs[:-1])
+        d_runs = np.repeat(d_spellings / sizes[:, None], sizes, axis=0)
+        for name, numbers, slopes in (("words", words.numbers, d_inputs[:-1]), ("runs", words.spellings.runs, d_runs)):
             found[name] = np.zeros_like(self.weights[name])
-            np.add.at(found[name], numbers, d_inputs[:-1])
+            np.add.at(found[name], numbers, slopes)
         return found
 
 
@@ -147,20 +197,18 @@ class ToxicityModel:
     """The vocabularies, the network and the calibration of a text's highest window."""
 
     words: Vocabulary
-    stems: Vocabulary
+    runs: Vocabulary
     network: Network
     calibration: np.ndarray
 
-    def read(self, texts: list[str], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of the words and stems of the texts in order, and how many words each text has."""
-        hashes, stems, sizes = _hashed(texts, hasher)
-        return self.words.numbers(hashes), self.stems.numbers(stems), sizes
+    def read(self, hashes: np.ndarray, places: np.ndarray, spellings: Spellings) -> Words:
+        return Words(self.words.numbers(hashes), places, Spellings(self.runs.numbers(spellings.runs), spellings.ends))
 
     def highest(self, texts: list[str], hasher: WordHasher, together: int = 4096) -> tuple[np.ndarray, np.ndarray]:
         """The highest window score of each text, and its number of windows."""
-        words, stems, sizes = self.read(texts, hasher)
-        inputs, (owner, starts), ends = self.network.inputs(words, stems), _windows(sizes), np.cumsum(sizes)
-        scores = [self.network.scores(inputs, _places(starts[i:i + together], ends[owner[i:i + together]], len(words)))
+        sizes, *found = _hashed(texts, hasher)
+        inputs, (owner, starts), ends = self.network.inputs(self.read(*found)), _windows(sizes), np.cumsum(sizes)
+        scores = [self.network.scores(inputs, _places(starts[i:i + together], ends[owner[i:i + together]], len(inputs) - 1))
                   for i in range(0, len(owner), together)]
         count = np.bincount(owner, minlength=len(texts))
         return np.maximum.reduceat(np.concatenate(scores), np.cumsum(count) - count), count
@@ -169,17 +217,20 @@ class ToxicityModel:
         return sigmoid(_with_length(*self.highest(texts, hasher)) @ self.calibration)
 
 
-def _hashed(texts: list[str], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hashed(texts: list[str], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray, Spellings]:
+    """Number of words in each text; then the hash of each word, its place among the distinct ones, and their spellings."""
     data, ends = joined(texts)
     # Punctuation would make other words of the same ones.
     data = data.translate(PLAIN)
     starts, hashes = hasher.hashes(data)
     sizes = np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(texts))
-    return hashes, hasher.hashes(data, STEM_BYTES)[1], sizes
+    _, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+    words = data.split()
+    return sizes, hashes, places, Spellings.read([words[i] for i in first])
 
 
-#: ASCII punctuation counts as white space.
-PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+#: ASCII letters in lower case; ASCII punctuation counts as white space.
+PLAIN = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
 def _with_length(highest: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -212,13 +263,15 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class
     order = np.random.default_rng(4).permutation(len(sample))
     held, used = order[::5], np.delete(order, np.s_[::5])
     hasher, texts = WordHasher(), [sample[i][0] for i in used]
-    hashes, stems, sizes = _hashed(texts, hasher)
+    sizes, hashes, places, spellings = _hashed(texts, hasher)
     owner = np.repeat(np.arange(len(texts)), sizes)
     word_list, word_odds = _informative(hashes, owner, targets[used], vocabulary)
-    stem_list, stem_odds = _informative(stems, owner, targets[used], vocabulary)
-    network = Network(word_odds, stem_odds)
-    model = ToxicityModel(word_list, stem_list, network, np.array([0.0, 1.0, 0.0]))
-    _train(network, word_list.numbers(hashes), stem_list.numbers(stems), sizes, targets[used], rounds, batch, rate)
+    places_in_texts = np.unique(np.column_stack([owner, places]), axis=0)
+    spelt = spellings.of(places_in_texts[:, 1])
+    run_list, run_odds = _informative(spelt.runs, np.repeat(places_in_texts[:, 0], spelt.sizes), targets[used], vocabulary)
+    network = Network(word_odds, run_odds)
+    model = ToxicityModel(word_list, run_list, network, np.array([0.0, 1.0, 0.0]))
+    _train(network, model.read(hashes, places, spellings), sizes, targets[used], rounds, batch, rate)
     checked = [model.highest(part, hasher) for part in batches([sample[i][0] for i in held])]
     features = _with_length(*(np.concatenate(x) for x in zip(*checked)))
     model.calibration = fit_logistic(features, targets[held], penalty=0.1)
@@ -227,25 +280,25 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class
     return model
 
 
-def _train(network: Network, words: np.ndarray, stems: np.ndarray, sizes: np.ndarray, labels: np.ndarray,
+def _train(network: Network, words: Words, sizes: np.ndarray, labels: np.ndarray,
            rounds: int, batch: int, rate: float) -> None:
     """Adam steps over one window per text, chosen anew in every round."""
     (owner, starts), ends, random = _windows(sizes), np.cumsum(sizes), np.random.default_rng(6)
-    places = _places(starts, ends[owner], len(words))
+    places = _places(starts, ends[owner], len(words.numbers))
     first = np.cumsum(np.bincount(owner, minlength=len(sizes))) - np.bincount(owner, minlength=len(sizes))
     moments = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in network.weights.items()}
     step = 0
     for turn in range(rounds):
-        inputs = network.inputs(words, stems)
+        inputs = network.inputs(words)
         score = network.scores(inputs, places) if turn else inputs[places][:, :, 0].max(axis=0)
         chosen = np.lexsort((-score, owner))[first]
         order = random.permutation(len(sizes))
         for part in (order[i:i + batch] for i in range(0, len(order), batch)):
             step += 1
             used, local = np.unique(places[:, chosen[part]], return_inverse=True)
-            real = used[used < len(words)]
-            local = local.reshape(WINDOW, -1)
-            slopes = network.gradients(words[real], stems[real], local, labels[part])
+            shown = words.of(used[used < len(words.numbers)])
+            shown.numbers[random.random(len(shown.numbers)) < UNKNOWN] = 0
+            slopes = network.gradients(shown, local.reshape(WINDOW, -1), labels[part])
             for name, slope in slopes.items():
                 mean, square = moments[name]
                 mean += 0.1 * (slope - mean)

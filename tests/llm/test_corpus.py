@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from puntuale.llm import bpe, exact, html_text, jobs, language, mixing, near, neighbours, quality, repeats, toxicity
+from puntuale.llm.sampling import fold
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -157,6 +158,26 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, data_dir):
     assert held_out_accuracy(languages, documents, "lang") > 0.98
 
 
+def test_misspelt_toxic_words_are_caught(spark, data_dir):
+    """The words that only toxic texts share get their first or last letter twice."""
+    root = os.path.join(data_dir, "sf0.1")
+    labels, documents = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("labels", "documents"))
+    learnt = labels.where(fold("doc_id", 5) != 0)
+    seen = {0: collections.Counter(), 1: collections.Counter()}
+    for row in documents.join(learnt, "doc_id").where("toxic is not null").select("text", "toxic").collect():
+        seen[row.toxic].update(set(re.findall(r"\w+", (row.text or "").lower())))
+    telling = {word for word, texts in seen[1].items() if texts >= 5 and texts > 20 * seen[0][word]}
+    held = documents.join(labels.where(fold("doc_id", 5) == 0), "doc_id").select("doc_id", "text", "toxic").toPandas()
+    score = toxicity.score("text", toxicity.fit(documents, learnt))
+    assert telling
+    for change in (lambda w: w[0] + w, lambda w: w + w[-1]):
+        texts = [re.sub(r"\w+", lambda m: change(m[0]) if m[0].lower() in telling else m[0], text or "") for text in held["text"]]
+        changed = spark.createDataFrame(held.assign(text=texts)).withColumn("score", score)
+        found = {r.toxic: r.share for r in changed.groupBy("toxic").agg(
+            F.avg((F.col("score") >= 0.5).cast("int")).alias("share")).collect()}
+        assert found[1] > 0.7 and found[0] < 0.03, found
+
+
 def test_language_models_keep_every_run(spark):
     """Random letters, made up for the test: nearly every run of four is new."""
     letters = np.random.default_rng(2).integers(0x4E00, 0x9FA5, (40, 15_000))
