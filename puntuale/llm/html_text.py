@@ -2,11 +2,13 @@
 
 The density of an element is its characters per tag, raised where few of them
 belong to links and lowered where many do. An element's sum over its children
-is largest for the one that holds the paragraphs of the article. The lowest
-density on the way from there up to the body is the threshold under which
-link-heavy children are taken for lists of links and left out. Elements that
-are never article text by their kind or by what their class, id or role says
-are left out beforehand.
+is largest for the one that holds the paragraphs of the article. Where the page
+marks its article, all of that is returned. Elsewhere the search climbs from
+that element to its parent only while another child there holds paragraphs too:
+one whose own sum is a good part of the largest and whose density is above the
+lowest on the way up to the body. Below that threshold, link-heavy children are
+taken for lists of links and left out. Elements that are never article text by
+their kind or by what their class, id or role says are left out beforehand.
 
 After Sun, Song and Liao, "DOM based content extraction via text density" (SIGIR 2011).
 """
@@ -17,6 +19,7 @@ import html
 import math
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,7 +30,7 @@ RAW = "script|style|noscript|template|textarea|iframe|svg|title"
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are not article text.
-SKIPPED = frozenset("head nav footer aside form button select menu dialog script style noscript template textarea iframe "
+SKIPPED = frozenset("head nav footer aside button select menu dialog script style noscript template textarea iframe "
                     "svg title object canvas audio video".split())
 #: Elements that run on within a line.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby rt s "
@@ -46,13 +49,24 @@ CLOSED = frozenset("table ul ol dl div article section body html main aside nav
 AROUND = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
                    "contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice pagination popup "
                    "promo promoted related search share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words that may stand beside those in one name without changing what it says, as in ``site-footer``.
+PLAIN = frozenset("area bar block bottom box button buttons container content form global inner left link links list main page "
+                  "panel post primary right secondary section site slot top unit wrap wrapper".split())
+#: A child that holds at least this share of the largest sum is a part of the article too.
+PART_OF_ARTICLE = 0.25
 
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[!?/][^>]*>|<[a-z/!?][^>]*\Z",
     re.IGNORECASE | re.DOTALL)
-NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+CONCEALED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+
+
+def names_surroundings(name: str) -> bool:
+    """Whether a class, id or role says that an element stands around the article: ``cookie-bar``, but not ``market-share``."""
+    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) - {""}
+    return bool(words & AROUND) and words <= AROUND | PLAIN
 
 
 class Page:
@@ -75,6 +89,26 @@ class Page:
         self._text(source[at:])
         while self.open:
             self._close()
+        self._drop_forms()
+        for i in range(1, len(self.tags)):
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parents[i]]
+
+    def _drop_forms(self) -> None:
+        """Leave out forms, except one around the article: it holds an article or main element, or most of the text."""
+        forms = [i for i, tag in enumerate(self.tags) if tag == "form"]
+        if not forms:
+            return
+        around = self.dropped[:]
+        for i in range(1, len(around)):
+            around[i] = around[i] or around[self.parents[i]]
+        total = [0] * (len(around) + 1)
+        for piece in self.pieces:
+            if piece and not around[piece[0]]:
+                total[piece[0] + 1] += len("".join(piece[1].split()))
+        total = list(accumulate(total))
+        for i in forms:
+            marked = any(self.tags[k] in ("article", "main") and not around[k] for k in range(i, self.ends[i]))
+            self.dropped[i] |= not marked and 2 * (total[self.ends[i]] - total[i]) <= total[-1]
 
     def _text(self, text: str) -> None:
         if text:
@@ -99,19 +133,21 @@ class Page:
         self.tags.append(tag)
         self.parents.append(parent)
         self.ends.append(len(self.tags))
-        self.dropped.append(self.dropped[parent] or self._is_around(tag, rest, parent))
+        self.dropped.append(self._is_around(tag, rest))
         if tag not in VOID and not rest.endswith("/"):
             self.open.append(len(self.tags) - 1)
 
-    def _is_around(self, tag: str, rest: str, parent: int) -> bool:
+    def _is_around(self, tag: str, rest: str) -> bool:
         if tag in SKIPPED:
             return True
         if tag == "header":
             return not any(self.tags[i] in ("article", "main") for i in self.open)
         if not rest or tag in ("body", "article", "main"):
             return False
-        words = {w for found in NAMING.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        return bool(words & AROUND) or HIDDEN.search(rest) is not None
+        given = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(rest)}
+        return ("hidden" in given or given.get("aria-hidden", "").lower() == "true"
+                or CONCEALED.search(given.get("style", "")) is not None
+                or any(names_surroundings(name) for a in ("class", "id", "role") for name in given.get(a, "").split()))
 
     def _close(self) -> None:
         element = self.open.pop()
@@ -156,6 +192,14 @@ def _densities(page: Page) -> tuple[list[float], list[int], list[int]]:
     return found, chars, linked
 
 
+def _whole_article(page: Page, path: list[int], sums: list[float], density: list[float], threshold: float) -> int:
+    """The highest element of ``path`` up to which other children hold parts of the article."""
+    inside = set(path)
+    parts = {page.parents[i] for i in range(1, len(density)) if i not in inside and not page.dropped[i]
+             and density[i] > threshold and sums[i] >= PART_OF_ARTICLE * sums[path[0]]}
+    return next((i for i in reversed(path[1:]) if i in parts), path[0])
+
+
 def main_text(source: str | None) -> str:
     """The article of a page: one line per block, white space made single spaces; empty if there is none."""
     page = Page(source or "")
@@ -170,11 +214,10 @@ def main_text(source: str | None) -> str:
         path.append(page.parents[path[-1]])
     threshold = min(density[i] for i in path)
     named = [i for i in path if page.tags[i] in ("article", "main")]
-    outer = [i for i in path if page.tags[i] not in ("body", "html")]
-    root = named[0] if named else outer[-1] if outer else root
+    root = named[0] if named else _whole_article(page, path, sums, density, threshold)
     skipped = [False] * len(density)
     for i in range(root + 1, page.ends[root]):
-        lists_links = page.tags[i] not in INLINE and 2 * linked[i] > chars[i] and density[i] < threshold
+        lists_links = not named and page.tags[i] not in INLINE and 2 * linked[i] > chars[i] and density[i] < threshold
         skipped[i] = skipped[page.parents[i]] or page.dropped[i] or lists_links
     lines, line = [], []
     for piece in [*page.pieces, None]:

@@ -144,6 +144,27 @@ def test_main_text_leaves_out_the_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<div><a") == ""
 
 
+PARAGRAPHS = [f"Paragraph {n} of an article that was made up for this test, long enough to count as text." for n in range(6)]
+BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+
+
+def test_main_text_keeps_all_of_a_marked_article():
+    links = "<p><a href=1>First source</a> <a href=2>Second source</a></p><ul><li><a href=3>Third source</a></li></ul>"
+    odd = "<p class='market-share'>Shares rose.</p><p title='a hidden valley'>The valley is quiet.</p>"
+    expected = "\n".join([*PARAGRAPHS, "First source Second source", "Third source", "Shares rose.", "The valley is quiet."])
+    article = f"<article>{BODY}{links}{odd}<p hidden>x</p><p style='display: none'>y</p></article>"
+    for page in (article, f"<form action=/>{article}<input name=q></form>"):
+        assert html_text.main_text(f"<body><nav><a href=/>Home</a></nav>{page}<form><p>Sign up</p></form></body>") == expected
+
+
+def test_main_text_leaves_notices_beside_an_unmarked_article():
+    around = "<p>We value your privacy.</p>{}<p>Copyright by nobody.</p>"
+    whole = f"<div>{BODY}</div>"
+    assert html_text.main_text(f"<body><div>{around.format(whole)}</div></body>") == "\n".join(PARAGRAPHS)
+    parts = f"<div><section>{BODY}</section><section>{BODY}</section></div>"
+    assert html_text.main_text(f"<body><div>{around.format(parts)}</div></body>") == "\n".join(PARAGRAPHS * 2)
+
+
 def held_out_accuracy(found, table, label: str) -> float:
     joined = found.where("held_out").join(table.select("doc_id", label), "doc_id").where(F.col(label).isNotNull())
     return joined.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
