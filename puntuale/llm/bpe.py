@@ -5,7 +5,8 @@ encodes to itself and every two adjacent tokens, joined, encode to these two.
 So each distinct word is first cut greedily into the longest known tokens, all
 words of a batch at once get their adjacent pairs checked against a sorted
 table of verdicts, and only words with an incompatible pair go through the
-merges in order of rank. A pair's verdict is worked out once per task.
+merges in order of rank. A pair's verdict is worked out once per task. Very long
+words, which hardly ever pass, are merged at once, with their pairs in a heap.
 
 The vocabulary is prepared once, where the job starts, and sent to the workers.
 
@@ -19,6 +20,7 @@ library does for vocabularies without a decoder.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -28,10 +30,13 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from puntuale.llm.words import batches
 
 WORD_END = "</w>"
+#: Words of more bytes are merged one by one.
+LONG_WORD = 1000
 ENCODED = "n_tokens long, ids binary, decoded string"
 DIGEST = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -160,6 +165,31 @@ class WordCoder:
             ranks[line[inner], at[inner] - 1] = rank(grid[line[inner], at[inner] - 1], grid[line[inner], at[inner]])
         return out
 
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """As ``merge``, for one word, in a time that hardly grows faster than its length."""
+        size = len(symbols)
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+        pairs = np.array(symbols[:-1], dtype=np.int64) << 32 | np.array(symbols[1:], dtype=np.int64)
+        heap = [(rank, at, symbols[at], symbols[at + 1]) for at, rank in enumerate(self.ranks.get(pairs, self.no_rule).tolist())
+                if rank < self.no_rule]
+        heapq.heapify(heap)
+        symbols = [*symbols, -1]
+        while heap:
+            rank, at, left, right = heapq.heappop(heap)
+            gone = after[at]
+            if symbols[at] != left or symbols[gone] != right:
+                continue
+            symbols[at], symbols[gone] = int(self.joined[rank]), -1
+            after[at] = following = after[gone]
+            if following < size:
+                before[following] = at
+            for one, other in ((before[at], at), (at, following)):
+                if one >= 0 and other < size:
+                    rank = int(self.ranks.get(np.array([symbols[one] << 32 | symbols[other]]), self.no_rule)[0])
+                    if rank < self.no_rule:
+                        heapq.heappush(heap, (rank, one, symbols[one], symbols[other]))
+        return [symbol for symbol in symbols if symbol >= 0]
+
     def _unchanged(self, tokens: np.ndarray) -> np.ndarray:
         """Whether the tokens of each row are what merging their symbols gives."""
         merged = self.merge(_grid([[s for i in row for s in self.letters[i]] for row in tokens.tolist()]))
@@ -179,6 +209,8 @@ class WordCoder:
 
     def encode(self, grid: np.ndarray) -> np.ndarray:
         """Token ids of each word: the proposal where all its neighbours are compatible, else the exact merges."""
+        if grid.shape[1] > LONG_WORD:
+            return _grid([self.merge_long(row[row >= 0].tolist()) for row in grid])
         found = self.propose(grid)
         wrong = ((found >= 0) & ~self.whole[found]).any(axis=1) | (found[:, 0] < 0)
         row, column = np.nonzero(found[:, 1:] >= 0)
@@ -204,7 +236,8 @@ class Encoder:
         names = {i: token for token, i in [*spec["model"]["vocab"].items(), *self.special.items()]}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.split = regex.compile(split["pattern"]["Regex"] + r"|\n")
+        self.pattern = split["pattern"]["Regex"] + r"|\n"
+        self.split = regex.compile(self.pattern)
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.max_chunks = max_chunks
         self.chunks: dict[str | tuple[str], tuple[bytes, str]] = {}
@@ -230,10 +263,21 @@ class Encoder:
             return regex.split(r"\s+", text.lower())
         return text.lower().split()
 
+    def _words(self, text: str) -> list[str]:
+        """The words and line ends of normalised text.
+
+        Versions of Unicode differ in the characters that Python does not know; where
+        there are any, the library's own tables decide on letters and lower case.
+        """
+        if all(unicodedata.category(c) != "Cn" for c in set(text)):
+            return self.split.findall(text)
+        text = normalizers.Lowercase().normalize_str(text.encode("utf-8", "replace").decode())
+        return [word for word, _ in pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True).pre_tokenize_str(text)]
+
     def _learn(self, chunks: list[str], cells: int = 1 << 19) -> None:
         """Encode distinct chunks and remember their ids and decoded tokens."""
         # Words separated by spaces, with a line end after each chunk.
-        spelled = " ".join(self.split.findall("\n".join(chunks) + "\n")).encode("utf-8", "replace")
+        spelled = " ".join(self._words("\n".join(chunks) + "\n")).encode("utf-8", "replace")
         data = np.frombuffer(spelled, dtype=np.uint8)
         ends = np.append(np.flatnonzero(data == 32), len(data))
         starts = np.concatenate([[0], ends[:-1] + 1])

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from puntuale.llm import bpe, exact, html_text, jobs, language, mixing, near, neighbours, quality, repeats, toxicity
 from puntuale.llm.sampling import fold
@@ -107,7 +108,6 @@ def test_repeated_passages_keep_their_first_place(spark):
 
 
 def test_encoding_equals_the_library():
-    from tokenizers import Tokenizer
     path = jobs.vocabulary_path()
     library, own = Tokenizer.from_file(path), bpe.Encoder(open(path, encoding="utf-8").read())
     random.seed(3)
@@ -144,6 +144,16 @@ def test_main_text_leaves_out_the_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<div><a") == ""
 
 
+def test_encoding_of_long_words_and_recent_characters():
+    path = jobs.vocabulary_path()
+    library, own = Tokenizer.from_file(path), bpe.Encoder(open(path, encoding="utf-8").read())
+    letters = random.Random(3)
+    texts = ["".join(letters.choices("aeinorst", k=40_000)), "a" * 5_001, "ab" * 700 + " short " + "\u00e9" * 900,
+             *(f"ab{chr(c)}cd {chr(c)}{chr(c)}?" for c in (0x558, 0x58B, 0x58C, 0xC5C, 0xCDC, 0x208F, 0x209D, 0x209F, 0x1C89))]
+    expected = [np.array(library.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert [ids for ids, _ in own.encode_batch(texts)] == expected
+
+
 PARAGRAPHS = [f"Paragraph {n} of an article that was made up for this test, long enough to count as text." for n in range(6)]
 BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
 
