@@ -33,13 +33,20 @@ def late_arriving_rows(trip_updates: DataFrame) -> DataFrame:
                  F.max(F.when(late, lag_hours)).cast("bigint").alias("max_lag_hours")))
 
 
+# Shares that rows are dealt into before exact repeats are counted. Spark writes up to 200 without sorting them in memory.
+REPEAT_SHARES = 200
+
+
 def repeated_polls(df: DataFrame, source: str) -> DataFrame:
     """Per storage day: rows, rows after collapsing exact repeats (NULLs equal), and repeats.
 
-    Grouping by every column collapses repeats map-side before the shuffle; the
-    second aggregation only sees one row per distinct row.
+    Few rows are repeats, so collapsing them where they are read would hold nearly
+    every row of a file in memory. Rows are dealt by their content first, and each
+    task groups a small share. Fractions take no part in the dealing, because
+    0.0 and -0.0 are equal but would be dealt apart.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    exact = [name for name, kind in df.dtypes if kind not in ("double", "float")]
+    distinct_rows = df.repartition(REPEAT_SHARES, *exact).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (distinct_rows.groupBy("dt")
             .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(source).alias("source"), "dt", "rows", "distinct_rows",
