@@ -105,12 +105,14 @@ class LanguageModels:
             value = np.where(weight > 0, _at(grams[first:last], shares[first:last], wanted) + weight * value, value)
         return np.log(value)
 
-    def entropies(self, texts: list[str], reader: GramReader) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per character of each text in each language, and the number of characters."""
+    def entropies(self, texts: list[str], reader: GramReader,
+                  names: list[str] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy per character of each text in each language (or in ``names``), and the number of characters."""
+        names = names or self.names
         keys, sizes = reader.keys(texts)
         codes, found = pd.factorize(keys, sort=True)
-        values = np.column_stack([self.log_probability(name, found) for name in self.names])
-        sums = np.vstack([np.zeros((1, len(self.names))), np.cumsum(values[codes], axis=0, dtype=np.float64)])
+        values = np.column_stack([self.log_probability(name, found) for name in names])
+        sums = np.vstack([np.zeros((1, len(names))), np.cumsum(values[codes], axis=0, dtype=np.float64)])
         ends = np.cumsum(sizes)
         return -(sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)[:, None], sizes
 
@@ -157,11 +159,28 @@ def model_arrays(counted: DataFrame) -> DataFrame:
             .mapInPandas(run, "lang string, n int, " + ", ".join(f"{k} binary" for k in ARRAYS)))
 
 
-def fit(documents: DataFrame, sample_texts: int = 2000, max_chars: int = 20_000) -> LanguageModels | None:
-    """Models of every language in ``documents``, from all runs of all of its texts.
+def accepted_entropies(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """``lang, accepted``: slightly more than the entropy that 99.5% of all texts of a language stay within.
 
-    The accepted entropies come from up to ``sample_texts`` texts of at most
-    ``max_chars`` characters. None if no document has text and language.
+    Entropies are counted to four decimals, so that the quantile of any number of texts needs little memory.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = GramReader()
+        for frame in frames:
+            for lang, texts in frame.groupby("lang", sort=False)["text"]:
+                for part in batches(texts):
+                    yield pd.DataFrame({"lang": lang, "entropy": models.entropies(part, reader, [lang])[0][:, 0].round(4)})
+
+    known = documents.select("lang", "text").where("lang is not null and text is not null")
+    counted = known.mapInPandas(run, "lang string, entropy double").groupBy("lang", "entropy").agg(
+        F.count(F.lit(1)).alias("texts"))
+    return counted.groupBy("lang").agg((F.percentile("entropy", 0.995, F.col("texts")) * 1.05).alias("accepted"))
+
+
+def fit(documents: DataFrame) -> LanguageModels | None:
+    """Models of every language in ``documents``, and the entropies they accept, from all of its whole texts.
+
+    None if no document has text and language.
     """
     folder, name = tempfile.mkdtemp(prefix="puntuale-languages-"), f"languages-{uuid.uuid4().hex}"
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -183,18 +202,8 @@ def fit(documents: DataFrame, sample_texts: int = 2000, max_chars: int = 20_000)
         documents.sparkSession.sparkContext.addFile(f"{folder}/{name}-{kind}")
     names = sorted({lang for lang, _ in spans})
     fitted = LanguageModels(names, name, spans, np.full(len(names), np.inf))
-    # Only ids are sorted, so that no task sends more texts than the sample has.
-    usable = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
-    sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").toPandas()
-    reader = GramReader()
-    found = [fitted.entropies(part, reader)[0] for part in batches(sample["text"])]
-    if found:
-        own = np.vstack(found)
-        for k, lang in enumerate(names):
-            mine = own[(sample["lang"] == lang).to_numpy(), k]
-            if len(mine):
-                fitted.limits[k] = np.quantile(mine, 0.995) * 1.05
+    for lang, accepted in accepted_entropies(documents, fitted).collect():
+        fitted.limits[names.index(lang)] = accepted
     return fitted
 
 

@@ -222,6 +222,16 @@ def test_language_models_keep_every_run(spark):
     assert np.isclose(np.exp(models.log_probability("few", every)).sum(), 1)
 
 
+def test_accepted_entropies_come_from_every_text(spark):
+    """Texts made up for the test: the only one of a language is very long."""
+    rows = [(i, "one two three four", "short") for i in range(30)] + [(100, "uno due tre " * 2_500, "long")]
+    models = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    reader = language.GramReader()
+    for place, text in enumerate((rows[-1][1], rows[0][1])):
+        own = models.entropies([text], reader)[0][0, place]
+        assert np.isclose(models.limits[place], own * 1.05, atol=1e-4)
+
+
 def test_models_without_training_data_and_empty_tables(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.fit(documents, labels) is None and toxicity.fit(documents, labels) is None
