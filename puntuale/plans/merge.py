@@ -1,22 +1,25 @@
 """Upserting new reports into a stored table of newest reports per stop visit and day.
 
 The stored table is Parquet partitioned by ``dt``. A batch can only change the
-days it carries, so a merge reads just those day partitions, picks the
-winner per key among stored and new rows with the same ordering as the full
-dedup, stages the result in a fresh folder, and then replaces those day
-partitions from the staged copy. No step reads and overwrites the same
-files, untouched days are never rewritten, and merging a batch twice
-changes nothing.
+days it carries. Its newest reports are written once, by day, to a fresh
+folder. Days the table does not hold yet are moved into it as they are. For the
+others a merge reads just those day partitions, picks the winner per key
+among stored and new rows with the same ordering as the full dedup, stages
+the result, and then replaces those day partitions from the staged copy. No
+step reads and overwrites the same files, untouched days are never rewritten,
+and merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from puntuale.operators import punctuality as P
-from puntuale.plans.storage import has_data_files
+from puntuale.plans.storage import NULL_PARTITION, list_children, move_folders
 from puntuale.schemas import L, S, struct_of
 
 LATEST_REPORTS = struct_of(
@@ -37,30 +40,56 @@ def write_latest(df: DataFrame, path: str, replace_all: bool, files_per_day: int
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy("dt").parquet(path))
 
 
-def merge_latest_reports(spark: SparkSession, path: str, staged_batch: DataFrame, staging_path: str,
-                         days: list | None = None) -> DataFrame:
-    """Merge staged trip updates into the stored newest-report table at ``path``.
+def write_newest(reports: DataFrame, path: str, files_per_day: int = 8) -> None:
+    """Write the newest of ``reports`` per stop visit and day to the fresh folder ``path``, by day.
 
-    ``staging_path`` is a fresh folder for the merged copy of the touched days.
-    Keys match with NULLs equal (the window groups NULLs together); for each
-    key the row that wins the report order is kept, stored or new. ``days``
-    may pass the batch's distinct days when the caller already has them.
+    Rows are dealt by day and visit before the newest is chosen, so one shuffle
+    and one sort serve both the choice and the files.
     """
-    batch = P.latest_stop_reports(staged_batch)
-    if not has_data_files(spark, path):
-        write_latest(batch, path, replace_all=True)
-        return read_latest(spark, path)
-    if days is None:
-        days = [r[0] for r in batch.select("dt").distinct().collect()]
-    if not days:
-        return read_latest(spark, path)
-    known = [d for d in days if d is not None]
-    touched = F.col("dt").isin(known) if known else F.lit(False)
-    if None in days:
-        touched = touched | F.col("dt").isNull()
-    stored = read_latest(spark, path).where(touched)
-    merged = P.latest_per_key(stored.unionByName(batch.select(*LATEST_REPORTS.fieldNames())),
-                              P.STOP_VISIT_KEY, P.REPORT_ORDER)
-    write_latest(merged, staging_path, replace_all=True)
-    write_latest(read_latest(spark, staging_path), path, replace_all=False)
+    visit = [c for c in P.STOP_VISIT_KEY if c != "dt"]
+    dealt = (reports.select(*LATEST_REPORTS.fieldNames())
+             .withColumn("_share", F.pmod(F.xxhash64(*visit), F.lit(files_per_day))).repartition("dt", "_share"))
+    (P.latest_per_key(dealt, ("dt", "_share", *visit), P.REPORT_ORDER).drop("_share")
+     .write.mode("overwrite").partitionBy("dt").parquet(path))
+
+
+def day_filter(days: list) -> Column:
+    """Rows whose ``dt`` is one of ``days``, where None stands for the NULL day."""
+    known = F.col("dt").isin([d for d in days if d is not None])
+    return known | F.col("dt").isNull() if None in days else known
+
+
+def _day_folders(spark: SparkSession, path: str) -> set[str]:
+    return {name for name in list_children(spark, path) if name.startswith("dt=")}
+
+
+def _days(folders: set[str]) -> list[_dt.date | None]:
+    values = [name.removeprefix("dt=") for name in sorted(folders)]
+    return [None if v == NULL_PARTITION else _dt.date.fromisoformat(v) for v in values]
+
+
+def merge_days(spark: SparkSession, path: str, staged_batch: DataFrame, staging_path: str) -> list[_dt.date | None]:
+    """Merge staged trip updates into the stored newest-report table at ``path`` and return the days they touched.
+
+    ``staging_path`` is a fresh folder for the batch's newest reports and the
+    merged copy of the days that were stored before. Keys match with NULLs equal
+    (the window groups NULLs together); for each key the row that wins the
+    report order is kept, stored or new. The batch is read once.
+    """
+    new_path, merged_path = f"{staging_path}/new", f"{staging_path}/merged"
+    write_newest(P.with_feed_day(staged_batch), new_path)
+    folders = _day_folders(spark, new_path)
+    stored = folders & _day_folders(spark, path)
+    if stored:
+        touched = day_filter(_days(stored))
+        both = read_latest(spark, path).where(touched).unionByName(read_latest(spark, new_path).where(touched))
+        write_newest(both, merged_path)
+        write_latest(read_latest(spark, merged_path), path, replace_all=False)
+    move_folders(spark, new_path, path, folders - stored)
+    return _days(folders)
+
+
+def merge_latest_reports(spark: SparkSession, path: str, staged_batch: DataFrame, staging_path: str) -> DataFrame:
+    """Merge staged trip updates as :func:`merge_days` does and return the whole stored table."""
+    merge_days(spark, path, staged_batch, staging_path)
     return read_latest(spark, path)

@@ -92,6 +92,30 @@ def test_merge_equals_full_dedup_and_is_idempotent(spark, data_dir, scratch):
     assert _rows(MG.merge_latest_reports(spark, stored, batch, f"{scratch}/staging2")) == merged
 
 
+def test_a_merge_reads_its_batch_once_and_adds_new_days(spark, scratch):
+    # Reports made up for the test: three stop visits on three days, one day without a feed time.
+    rows = [("e1", "t1", 1, 0, 1_760_000_000), ("e1", "t1", 1, 3, 1_760_000_060), ("e1", "t1", 1, 4, 1_760_100_000),
+            ("e1", "t2", 1, 9, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    raw = spark.createDataFrame(rows, "entity_id string, trip_id string, stop_sequence long, arrival_delay long, at long")
+    reports = raw.select("entity_id", "trip_id", F.lit("r").alias("route_id"), "stop_sequence", F.lit("s").alias("stop_id"),
+                         "arrival_delay", F.timestamp_seconds("at").alias("feed_at"),
+                         *[F.lit(None).cast(t).alias(c) for c, t in (("arrived_at", "timestamp"), ("departure_delay", "long"),
+                                                                     ("departed_at", "timestamp"), ("trip_delay", "long"))])
+    stored = f"{scratch}/latest"
+    MG.write_latest(P.latest_stop_reports(reports.where("arrival_delay = 0")), stored, replace_all=True)
+    batch = reports.where("arrival_delay > 0")
+    merged = MG.merge_latest_reports(spark, stored, batch.mapInPandas(counted, batch.schema), f"{scratch}/staging")
+    assert sorted(r.arrival_delay for r in merged.collect()) == [3, 4, 9]
+    assert read.value == 3
+
+
 def test_ingest_rerun_replaces_only_its_months(spark, data_dir, scratch):
     files = read_table(spark, os.path.join(data_dir, "odd"), "feed_files")
     IN.ingest_entity(spark, files, "trip_updates", scratch).collect()
