@@ -9,6 +9,7 @@ Spark ML pipelines, trained and applied as distributed jobs.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -54,7 +55,7 @@ class LabelMeans:
     """
 
     def __init__(self, train: DataFrame):
-        self.overall = train.agg(F.avg("label")).first()[0]
+        self.overall, self.rows = train.agg(F.avg("label"), F.count("label")).first()
         self.tables = {name: train.groupBy(key).agg(
             ((F.sum("label") + PRIOR_ROWS * F.lit(self.overall)) / (F.count("label") + PRIOR_ROWS)).alias(name))
             for key, name in (("route_key", "route_stat"), ("stop_id", "stop_stat"))}
@@ -76,6 +77,35 @@ VALIDATION_DAYS = 14
 TREE_SETTINGS = ({"maxDepth": 4, "minInstancesPerNode": 50}, {"maxDepth": 2, "minInstancesPerNode": 200})
 
 
+# Most training rows in one partition; passes over larger ones would crowd out the cached rows.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def training_table(train: DataFrame, means: LabelMeans) -> DataFrame:
+    """Each distinct combination of features and label once, with its number of rows as ``copies``.
+
+    Boosting passes over its input a few hundred times. Weighted by ``copies``,
+    the combinations give the same trees as the single rows. They are dealt
+    evenly, because each pass takes as long as its largest partition.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    partitions = cores * max(1, math.ceil(means.rows / (cores * ROWS_PER_PARTITION)))
+    return (means.add_to(train).groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("copies"))
+            .repartition(partitions))
+
+
+def fit_trees(table: DataFrame, rows: int, estimator, settings: dict) -> PipelineModel:
+    """Fit a boosted model to a :func:`training_table` made of ``rows`` rows.
+
+    The smallest leaf counts rows, not combinations, so it is set as a share of
+    the weight. With too few rows for two leaves the count itself prevents a split.
+    """
+    smallest = settings["minInstancesPerNode"]
+    if rows >= 2 * smallest:
+        settings = settings | {"minInstancesPerNode": 1, "minWeightFractionPerNode": (smallest - 0.5) / rows}
+    return _pipeline(estimator.copy().setParams(weightCol="copies", **settings)).fit(table)
+
+
 def _fit_best(train: DataFrame, estimator, loss, last_train_day: str, model_path: str):
     """Fit a boosted model with each of :data:`TREE_SETTINGS` and keep the one with the lower validation loss.
 
@@ -86,13 +116,16 @@ def _fit_best(train: DataFrame, estimator, loss, last_train_day: str, model_path
     cut = (_dt.date.fromisoformat(last_train_day) - _dt.timedelta(days=VALIDATION_DAYS)).isoformat()
     fit, valid = split_by_day(train, cut)
     means = LabelMeans(fit)
-    fit, valid = means.add_to(fit).persist(), means.add_to(valid).persist()
-    losses = [loss(_pipeline(estimator.copy().setParams(**s)).fit(fit).transform(valid)) for s in TREE_SETTINGS]
-    fit.unpersist()
+    table = training_table(fit, means).persist()
+    valid = means.add_to(valid).select(*FEATURES, "label").persist()
+    losses = [loss(fit_trees(table, means.rows, estimator, s).transform(valid)) for s in TREE_SETTINGS]
+    table.unpersist()
     valid.unpersist()
     best = TREE_SETTINGS[min(range(len(losses)), key=lambda i: float("inf") if losses[i] is None else losses[i])]
     means = LabelMeans(train)
-    _pipeline(estimator.copy().setParams(**best)).fit(means.add_to(train)).write().overwrite().save(model_path)
+    table = training_table(train, means).persist()
+    fit_trees(table, means.rows, estimator, best).write().overwrite().save(model_path)
+    table.unpersist()
     model = PipelineModel.load(model_path)
     return lambda rows: model.transform(means.add_to(rows))
 
