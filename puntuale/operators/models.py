@@ -23,7 +23,8 @@ from puntuale.operators.punctuality import TIMETABLE_KEY
 from puntuale.operators.quality import DELAY_RANGE
 from puntuale.operators.service_day import clock_seconds
 
-FEATURES = ("route_stat", "stop_stat", "stop_sequence_f", "local_hour", "weekday", "scheduled_hour")
+ROW_FEATURES = ("stop_sequence_f", "local_hour", "weekday", "scheduled_hour")
+FEATURES = ("route_stat", "stop_stat", *ROW_FEATURES)
 
 
 def model_rows(flagged: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def model_rows(flagged: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
             .withColumn("stop_sequence_f", F.col("stop_sequence").cast("double"))
             .withColumn("local_hour", F.hour(local).cast("double"))
             .withColumn("weekday", F.dayofweek(local).cast("double"))
-            .withColumn("scheduled_hour", F.coalesce(F.floor(sched / 3600), F.lit(-1)).cast("double")))
+            .withColumn("scheduled_hour", F.coalesce(F.floor(sched / 3600), F.lit(-1)).cast("double"))
+            .select(*TIMETABLE_KEY, "dt", "route_id", "route_key", "arrival_delay", "is_on_time", *ROW_FEATURES))
 
 
 def _pipeline(estimator) -> Pipeline:

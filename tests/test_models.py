@@ -72,3 +72,9 @@ def test_weighted_rows_give_the_trees_of_single_rows(spark, kind, more, n, copie
                               for model in (weighted, single))
     assert np.allclose(of_weighted, of_single, rtol=0, atol=1e-9)
     assert (len({round(y, 9) for y in of_weighted}) > 1) == (n * copies >= 2 * settings["minInstancesPerNode"])
+
+
+def test_stored_rows_hold_only_what_the_models_use(spark, data_dir, scratch):
+    rows = jobs.model_rows(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/rows")
+    assert set(rows.columns) == {"trip_id", "stop_id", "stop_sequence", "dt", "route_id", "route_key", "arrival_delay",
+                                 "is_on_time", "stop_sequence_f", "local_hour", "weekday", "scheduled_hour"}
